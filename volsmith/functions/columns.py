@@ -71,3 +71,21 @@ def subwindow(rebased_second: Column | str) -> Column:
 def finite_or_null(x: Column) -> Column:
     """±inf and NaN become null."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
+def double_array(values: list[float]) -> Column:
+    """A literal ``array<double>`` built from one SQL expression.
+
+    Much cheaper to plan than one ``lit`` per element for long arrays; ``repr`` of a
+    float round-trips exactly.
+    """
+    if not values:
+        return F.array().cast("array<double>")
+    return F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")")
+
+
+def int_array(values: list[int]) -> Column:
+    """A literal ``array<int>`` built from one SQL expression."""
+    if not values:
+        return F.array().cast("array<int>")
+    return F.expr("array(" + ", ".join(str(int(v)) for v in values) + ")")

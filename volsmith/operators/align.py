@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volsmith.functions.columns import bucket_whole
+from volsmith.functions.columns import bucket_whole, int_array
 from volsmith.keys import BOOK_VALUES, BUCKET, BUCKET_SECONDS, SEC, TICK
 from volsmith.sources.tables import distinct_ticks
 
@@ -70,7 +70,7 @@ def stock_ids(df: DataFrame) -> list[int]:
 
 def stock_grid(times: DataFrame, stocks: list[int]) -> DataFrame:
     """Every (stock, bucket) pair of a bucket set and a stock list."""
-    arr = F.array(*[F.lit(int(s)) for s in stocks]) if stocks else F.array().cast("array<int>")
+    arr = int_array(stocks)
     return times.select(F.explode(arr).alias("stock_id"), "time_id")
 
 
