@@ -1,0 +1,101 @@
+"""Tables that grow by batches, written so that replays and restarts are harmless."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BATCH = "batch_id"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+class BatchLog:
+    """Rows stored once each, in partitions ``batch_id=N``.
+
+    ``add`` keeps only rows whose key is absent from earlier batches and overwrites
+    partition ``N``, so repeating batch ``N`` (a replay) gives the same partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        if not _exists(self.spark, self.path):
+            return None
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        if before is not None:
+            df = df.where(F.col(BATCH) < before)
+        return df
+
+    def rows(self) -> DataFrame | None:
+        df = self.read()
+        return None if df is None else df.drop(BATCH)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of ``rows`` not stored by an earlier batch.
+
+        A batch with no new rows writes no partition; its replay writes none either.
+        """
+        new = rows.dropDuplicates(self.key)
+        earlier = self.read(before=batch_id)
+        if earlier is not None:
+            new = new.join(earlier.select(*self.key), self.key, "left_anti")
+        out = new.withColumn(BATCH, F.lit(int(batch_id)))
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path)
+        )
+
+
+class VersionedTable:
+    """A keyed table rewritten as numbered versions ``v=N``; the newest committed wins.
+
+    ``merge`` replaces the rows of the keys in ``updates`` and keeps every other row.
+    Version ``N + 1`` is written beside version ``N`` and only counts once Spark has
+    committed it (``_SUCCESS``), so a stop in the middle leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+
+    def _versions(self) -> list[int]:
+        if not _exists(self.spark, self.path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current(self) -> DataFrame | None:
+        v = self._versions()
+        return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
+
+    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Write a new version with ``updates`` replacing rows of the same key."""
+        versions = self._versions()
+        target = version if version is not None else (versions[-1] + 1 if versions else 0)
+        base_versions = [v for v in versions if v < target]
+        merged = updates.dropDuplicates(self.key)
+        if base_versions:
+            base = self.spark.read.parquet(f"{self.path}/v={base_versions[-1]}")
+            kept = base.join(merged.select(*self.key), self.key, "left_anti")
+            merged = kept.unionByName(merged.select(*base.columns))
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={target}")
+        return self.spark.read.parquet(f"{self.path}/v={target}")

@@ -1,0 +1,47 @@
+"""Keyed merges of arriving batches into derived tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from volsmith.functions.columns import row_id
+from volsmith.keys import BUCKET, TICK
+from volsmith.operators import features as fx
+from volsmith.streaming.store import BatchLog, VersionedTable
+from volsmith.streaming.volatility import merge_ticks_into_rv
+
+
+class BucketRvTable:
+    """Keyed ``(stock_id, time_id, rv)`` table fed by batches of book snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.ticks = BatchLog(spark, f"{path}/ticks", TICK)
+        self.table = VersionedTable(spark, f"{path}/rv", BUCKET)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        merge_ticks_into_rv(self.spark, self.ticks, self.table, batch, batch_id)
+        return self.table.current()
+
+    def current(self) -> DataFrame | None:
+        return self.table.current()
+
+
+class SimpleFeatureTable:
+    """The simple training feature table, merged bucket by bucket.
+
+    A batch carries whole buckets (all their book, trade and label rows), and every
+    feature of a row depends only on its own bucket, so a batch's rows are computed
+    from the batch alone and replace the table's rows of those buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, BUCKET)
+
+    def merge(self, book: DataFrame, trade: DataFrame, labels: DataFrame, batch_id: int) -> DataFrame:
+        keys = labels.dropDuplicates(BUCKET).select(*BUCKET, "target", row_id().alias("row_id"))
+        rows = fx.simple_feature_table(keys, book, trade)
+        return self.table.merge(rows, version=batch_id)
+
+    def current(self) -> DataFrame | None:
+        return self.table.current()

@@ -1,0 +1,54 @@
+"""Bucket realized volatility kept current while book ticks arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from volsmith.keys import BUCKET, TICK
+from volsmith.operators.volatility import realized_volatility
+from volsmith.streaming.store import BatchLog, VersionedTable
+
+
+def merge_ticks_into_rv(spark: SparkSession, ticks: BatchLog, table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch's new snapshots, then recompute ``rv`` of every bucket it touched.
+
+    Only the touched buckets are read back and recomputed, over all their distinct
+    snapshots seen so far; the keyed table replaces exactly those rows.
+    """
+    ticks.add(batch, batch_id)
+    touched = batch.select(*BUCKET).distinct()
+    stored = ticks.rows()
+    if stored is None:
+        return
+    rows = stored.join(touched, BUCKET, "left_semi")
+    fresh = realized_volatility(rows).select(*BUCKET, "rv")
+    table.merge(fresh, version=batch_id)
+
+
+def stream_bucket_rv(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Process the landed book files, keeping a keyed ``(stock_id, time_id, rv)`` table."""
+    ticks = BatchLog(spark, f"{out}/ticks", TICK)
+    table = VersionedTable(spark, f"{out}/rv", BUCKET)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_ticks_into_rv(spark, ticks, table, batch, batch_id)
+
+    q = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landing)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return table.current()

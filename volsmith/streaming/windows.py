@@ -1,0 +1,50 @@
+"""Traded totals per stock, bucket and 100-second window, maintained by a stateful stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from volsmith.functions.columns import subwindow
+from volsmith.keys import BUCKET, SEC, TICK
+from volsmith.streaming.store import VersionedTable
+
+WINDOW_KEY = [*BUCKET, "window"]
+
+
+def stream_trade_windows(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Running prints, size and order-count totals per (stock, bucket, window).
+
+    Repeats are dropped by Spark's streaming deduplication on the print key, and the
+    totals are a streaming aggregation whose state lives in the checkpoint; each
+    micro-batch's changed totals are merged into a keyed table.
+    """
+    table = VersionedTable(spark, f"{out}/totals", WINDOW_KEY)
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    s = s.dropDuplicates(TICK).select("*", subwindow(F.col(SEC)).alias("window")).where(F.col("window").isNotNull())
+    totals = s.groupBy(*WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("prints"),
+        F.sum("size").alias("size_sum"),
+        F.sum("order_count").alias("order_count_sum"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, version=batch_id)
+
+    q = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return table.current()
