@@ -13,8 +13,12 @@ MAX_STOCKS = 4096
 
 
 def book_offsets(book: DataFrame) -> DataFrame:
-    """First book second of each stock-bucket: ``(stock_id, time_id, offset)``."""
-    return distinct_ticks(book).groupBy(*BUCKET).agg(F.min(SEC).alias("offset"))
+    """First book second of each stock-bucket: ``(stock_id, time_id, offset)``.
+
+    A minimum ignores repeated rows, so this needs no dedupe: the aggregate combines
+    map-side and shuffles one row per stock-bucket and input partition.
+    """
+    return book.groupBy(*BUCKET).agg(F.min(SEC).alias("offset"))
 
 
 def rebase_offsets(book: DataFrame, trade: DataFrame) -> DataFrame:

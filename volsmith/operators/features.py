@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volsmith.keys import BUCKET
+from volsmith.operators.align import book_offsets
 from volsmith.operators.buckets import RV1, RV2, TRADE_RV, book_bucket_stats, trade_bucket_stats
 from volsmith.sources.tables import distinct_ticks
 
@@ -123,7 +124,7 @@ class BucketBlocks:
 def bucket_blocks(book: DataFrame, trade: DataFrame, preset: Preset) -> BucketBlocks:
     """Book and trade aggregates of every stock-bucket with ticks."""
     b = book_bucket_stats(distinct_ticks(book), preset.intercept_at, deduplicated=True)
-    offsets = b.select(*BUCKET, "offset")
+    offsets = book_offsets(book)
     t = trade_bucket_stats(distinct_ticks(trade), offsets, preset.intercept_at, deduplicated=True)
     return BucketBlocks(b.select(*BUCKET, *preset.book_columns), t.select(*BUCKET, *preset.trade_columns))
 

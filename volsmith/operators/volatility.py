@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from volsmith.functions.columns import wap
 from volsmith.keys import BUCKET, WINDOWS
+from volsmith.operators.align import book_offsets
 from volsmith.operators.buckets import RV1, RV2, book_bucket_stats, trade_bucket_stats
 from volsmith.sources.tables import distinct_ticks
 
@@ -52,7 +53,7 @@ def volatility_trends(book: DataFrame, intercept_at: float = 3.0) -> DataFrame:
 
 def trade_flow_trends(trade: DataFrame, book: DataFrame, intercept_at: float = 3.0) -> DataFrame:
     """Trends of window size and order-count totals; zeros without book rows."""
-    offsets = book_bucket_stats(book).select(*BUCKET, "offset")
+    offsets = book_offsets(book)
     t = trade_bucket_stats(trade, offsets, intercept_at)
     cols = [f"{p}_{k}" for p in ("trade_size_sum", "trade_order_count_sum") for k in ("intercept", "slope", "error")]
     return t.select(*BUCKET, *cols)
