@@ -200,3 +200,17 @@ def test_label_ingest(spark, root01):
     assert (t["row_id"] == t["stock_id"].astype(str) + "-" + t["time_id"].astype(str)).all()
     assert (t.loc[t.split == "train", "target"] > 0).all()
     assert t.loc[t.split == "test", "target"].isna().all()
+
+
+def test_shadow_selection_rejects_noise(spark):
+    from volsmith.operators.selection import binomial_two_sided, decide, shadow_selection
+
+    # Made-up table: the target depends on `signal` only; `noise` is independent of it.
+    df = spark.range(3000).select(
+        F.rand(1).alias("signal"), F.rand(2).alias("noise"), F.rand(3).alias("eps")
+    ).select("signal", "noise", (F.lit(1.0) + 3 * F.col("signal") + 0.1 * F.col("eps")).alias("target"))
+    verdicts = {f: (h, d) for f, h, d in shadow_selection(df, ["signal", "noise"], trials=6, max_iter=10)}
+    assert verdicts["signal"][1] != "rejected" and verdicts["signal"][0] == 6
+    assert verdicts["noise"][1] != "accepted"
+    assert binomial_two_sided(6, 12) == pytest.approx(1.0)
+    assert decide(12, 12) == "accepted" and decide(0, 12) == "rejected" and decide(6, 12) == "tentative"
