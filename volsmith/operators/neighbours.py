@@ -169,21 +169,48 @@ def approx_knn(vectors: DataFrame, k: int, vec: str = "vec", seed: int = 0, prob
         v.select(array_to_vector("vec").alias("features"))
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    member = _assign(v, centres).select("time_id", "vec", F.col("cluster").alias("cell"))
-    sizes = member.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     if len(centres) * len(centres[0]) > 5_000_000:
-        raise ValueError("too many coarse cells to hold as literal centres")
+        raise ValueError("too many coarse cells to ship to every task")
+    centre_arr = np.asarray(centres, dtype=float)
+    centre_sq = (centre_arr**2).sum(axis=1)
+
+    def centre_order(x: np.ndarray) -> np.ndarray:
+        # Ranking only, so the expanded form of the squared distance is enough.
+        d = (x**2).sum(axis=1)[:, None] + centre_sq[None, :] - 2.0 * x @ centre_arr.T
+        return np.argsort(d, axis=1, kind="stable")
+
+    def assign(it):
+        for pdf in it:
+            if pdf.empty:
+                continue
+            x = np.stack([np.asarray(v, dtype=float) for v in pdf["vec"]])
+            out = pdf[["time_id", "vec"]].copy()
+            out["cell"] = centre_order(x)[:, 0].astype(np.int32)
+            yield out
+
+    member = v.mapInPandas(assign, "time_id long, vec array<double>, cell int").persist()
+    sizes = member.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
+    size_of = {int(r["cell"]): int(r["size"]) for r in sizes.collect()}
+    cell_sizes = np.array([size_of.get(i, 0) for i in range(len(centres))], dtype=np.int64)
+    budget = probe_factor * k
+
+    def probe(it):
+        for pdf in it:
+            if pdf.empty:
+                continue
+            x = np.stack([np.asarray(v, dtype=float) for v in pdf["vec"]])
+            order = centre_order(x)
+            seen = np.cumsum(cell_sizes[order], axis=1) - cell_sizes[order]
+            ids, cells = [], []
+            for i, t in enumerate(pdf["time_id"].to_numpy()):
+                chosen = order[i][seen[i] < budget]
+                ids.extend([t] * len(chosen))
+                cells.extend(chosen.tolist())
+            yield pd.DataFrame({"time_id": np.asarray(ids, dtype=np.int64), "cell": np.asarray(cells, dtype=np.int32)})
+
     a = member.select("time_id", "vec")
-    probes = a.select(
-        "time_id",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("cell"), euclid(F.col("vec"), double_array(c)).alias("cd")) for i, c in enumerate(centres)])).alias("p"),
-    ).select("time_id", "p.cell", "p.cd")
-    probes = probes.join(F.broadcast(sizes), "cell")
-    w = Window.partitionBy("time_id").orderBy("cd", "cell")
-    probes = probes.select("*", (F.sum("size").over(w) - F.col("size")).alias("seen_before"))
-    probes = probes.where(F.col("seen_before") < F.lit(probe_factor * k))
-    cand = probes.select("time_id", "cell").join(
-        member.select(F.col("time_id").alias("nbr_time_id"), F.col("vec").alias("nvec"), "cell"), "cell"
-    )
-    cand = cand.join(a, "time_id").select("time_id", "nbr_time_id", euclid(F.col("vec"), F.col("nvec")).alias("dist"))
+    probes = a.mapInPandas(probe, "time_id long, cell int")
+    anchors = probes.join(a, "time_id")
+    cands = member.select(F.col("time_id").alias("c_time_id"), F.col("vec").alias("c_vec"), F.col("cell").alias("c_cell"))
+    cand = anchors.groupBy("cell").cogroup(cands.groupBy("c_cell")).applyInPandas(_tile_topk(k), EDGE_SCHEMA)
     return _rank(cand, k)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+PART = "part"
+PARTS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +23,8 @@ class BatchLog:
 
     ``add`` keeps only rows whose key is absent from earlier batches and overwrites
     partition ``N``, so repeating batch ``N`` (a replay) gives the same partition.
+    Rows are also partitioned by a hash of ``time_id`` (``part``), so the check
+    against earlier batches reads only the partitions the batch's buckets fall in.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str]):
@@ -39,22 +43,35 @@ class BatchLog:
 
     def rows(self) -> DataFrame | None:
         df = self.read()
-        return None if df is None else df.drop(BATCH)
+        return None if df is None else df.drop(BATCH, PART)
+
+    def rows_of_buckets(self, buckets: DataFrame) -> DataFrame | None:
+        """Stored rows of the given ``(stock_id, time_id)`` pairs, reading only their parts."""
+        df = self.read()
+        if df is None:
+            return None
+        part = F.pmod(F.xxhash64("time_id"), F.lit(PARTS)).cast("int")
+        touched = [r[0] for r in buckets.select(part).distinct().collect()]
+        df = df.where(F.col(PART).isin(touched)).drop(BATCH, PART)
+        return df.join(buckets, ["stock_id", "time_id"], "left_semi")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of ``rows`` not stored by an earlier batch.
 
         A batch with no new rows writes no partition; its replay writes none either.
         """
-        new = rows.dropDuplicates(self.key)
+        part = F.pmod(F.xxhash64("time_id"), F.lit(PARTS)).cast("int")
+        new = rows.dropDuplicates(self.key).withColumn(PART, part)
         earlier = self.read(before=batch_id)
         if earlier is not None:
+            touched = [r[0] for r in new.select(PART).distinct().collect()]
+            earlier = earlier.where(F.col(PART).isin(touched))
             new = new.join(earlier.select(*self.key), self.key, "left_anti")
         out = new.withColumn(BATCH, F.lit(int(batch_id)))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(BATCH, PART)
             .parquet(self.path)
         )
 

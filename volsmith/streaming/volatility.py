@@ -18,10 +18,9 @@ def merge_ticks_into_rv(spark: SparkSession, ticks: BatchLog, table: VersionedTa
     """
     ticks.add(batch, batch_id)
     touched = batch.select(*BUCKET).distinct()
-    stored = ticks.rows()
-    if stored is None:
+    rows = ticks.rows_of_buckets(touched)
+    if rows is None:
         return
-    rows = stored.join(touched, BUCKET, "left_semi")
     fresh = realized_volatility(rows).select(*BUCKET, "rv")
     table.merge(fresh, version=batch_id)
 
