@@ -10,6 +10,10 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (int, float, str)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
@@ -35,6 +39,15 @@ def assert_frames_match(spark_df, duck_df: pd.DataFrame, key: list[str], rel=1e-
                 if not (a is None and b is None):
                     bad.append((c, i, a, b))
                 continue
+            if isinstance(a, tuple) or isinstance(b, tuple):
+                same = len(a) == len(b) and all(
+                    (x is None and y is None)
+                    or (x is not None and y is not None and math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_))
+                    for x, y in zip(a, b)
+                )
+                if not same:
+                    bad.append((c, i, a, b))
+                continue
             if isinstance(a, float) or isinstance(b, float):
                 if not math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_):
                     bad.append((c, i, a, b))

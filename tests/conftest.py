@@ -47,3 +47,18 @@ def duck01(root01):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root01}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def root_odd() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(root_odd):
+    import duckdb
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root_odd}/{t}.parquet')")
+    return con
