@@ -173,3 +173,18 @@ def test_results_ignore_partitioning(spark, root01):
     a = volatility.realized_volatility(book.repartition(3)).agg(F.sum("rv")).first()[0]
     b = volatility.realized_volatility(book.repartition(17, "seconds_in_bucket")).agg(F.sum("rv")).first()[0]
     assert math.isclose(a, b, rel_tol=1e-12)
+
+
+def test_rmspe_evaluator_and_csv_labels(spark, tmp_path):
+    from volsmith.operators.models import RmspeEvaluator
+    from volsmith.sources.tables import read_labels_csv, read_requests_csv
+
+    df = spark.createDataFrame([(1.0, 1.1), (2.0, 1.8)], "target double, prediction double")
+    ev = RmspeEvaluator()
+    assert ev.evaluate(df) == pytest.approx(0.1) and not ev.isLargerBetter()
+    # Made-up label and request files for the test.
+    (tmp_path / "train.csv").write_text("stock_id,time_id,target\n0,5,0.004\n1,5,0.002\n")
+    (tmp_path / "test.csv").write_text("stock_id,time_id\n0,4\n")
+    labels = read_labels_csv(spark, str(tmp_path / "train.csv")).collect()
+    assert [(r.stock_id, r.time_id, r.target) for r in labels] == [(0, 5, 0.004), (1, 5, 0.002)]
+    assert read_requests_csv(spark, str(tmp_path / "test.csv")).first()["row_id"] == "0-4"

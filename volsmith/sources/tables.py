@@ -87,3 +87,17 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     so no partition key is hot even when one stock carries a large share of rows.
     """
     return ticks.repartition(*BUCKET).dropDuplicates(TICK)
+
+
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Training labels from a CSV file with a header, under the declared schema."""
+    return spark.read.csv(path, schema=LABEL_SCHEMA, header=True, enforceSchema=False)
+
+
+def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast requests from a CSV file with a header; ``row_id`` is rebuilt from the keys."""
+    schema = T.StructType([f for f in REQUEST_SCHEMA.fields if f.name != "row_id"])
+    df = spark.read.csv(path, schema=schema, header=True, enforceSchema=False)
+    from pyspark.sql import functions as F
+
+    return df.select("stock_id", "time_id", F.concat_ws("-", F.col("stock_id").cast("string"), F.col("time_id").cast("string")).alias("row_id"))
