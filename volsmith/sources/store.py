@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def save_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier run, and read it back.
+    """Write ``df`` as Parquet at a new ``path`` and read it back.
 
-    The overwrite commits through Spark's output committer, so a stopped run leaves no
-    table that a rerun would append to; the re-read cuts the lineage for consumers.
+    Jobs write each run into a fresh folder, committed through Spark's output
+    committer (``_SUCCESS`` marks a complete table), so a stopped run leaves nothing a
+    rerun would append to. An existing path is never overwritten. The re-read cuts the
+    lineage for consumers.
     """
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
