@@ -188,3 +188,21 @@ def test_rmspe_evaluator_and_csv_labels(spark, tmp_path):
     labels = read_labels_csv(spark, str(tmp_path / "train.csv")).collect()
     assert [(r.stock_id, r.time_id, r.target) for r in labels] == [(0, 5, 0.004), (1, 5, 0.002)]
     assert read_requests_csv(spark, str(tmp_path / "test.csv")).first()["row_id"] == "0-4"
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 6, 1001, 4000])
+def test_grouped_median_is_exact(spark, n):
+    import random
+
+    from volsmith.operators.volatility import grouped_median
+
+    random.seed(n)
+    # Made-up values with repeats, two groups of different sizes.
+    vals = [(g, float(random.randint(0, 50))) for g in (0, 1) for _ in range(n + g)]
+    df = spark.createDataFrame(vals, "k int, v double")
+    got = {r["k"]: r["v_median"] for r in grouped_median(df, "k", "v", accuracy=100).collect()}
+    for g in (0, 1):
+        xs = sorted(v for k, v in vals if k == g)
+        m = len(xs)
+        want = (xs[(m - 1) // 2] + xs[m // 2]) / 2
+        assert got[g] == pytest.approx(want)

@@ -81,16 +81,48 @@ def _no_offsets(trade: DataFrame) -> DataFrame:
     return trade.select(*BUCKET, F.lit(None).cast("int").alias("offset")).where(F.lit(False))
 
 
+def grouped_median(df: DataFrame, key: str, x: str, accuracy: int = 100_000) -> DataFrame:
+    """Exact median of ``x`` per ``key`` without holding a whole group in one task.
+
+    ``percentile_approx`` (rank error at most n/accuracy) gives values just below and
+    just above the middle rank, so the bracket between them contains both middle
+    values. A second pass counts the values below the bracket and collects only those
+    inside it (about 6·n/accuracy per group), and the middle values are picked by rank.
+    An even count averages the two middle values.
+    """
+    margin = 2.0 / accuracy
+    lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+    v = df.select(key, F.col(x).alias("_x")).where(F.col("_x").isNotNull())
+    bounds = v.groupBy(key).agg(F.percentile_approx("_x", [lo_p, hi_p], accuracy).alias("_b"))
+    j = v.join(bounds, key)
+    lo, hi = F.col("_b")[0], F.col("_b")[1]
+    g = j.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("_x") < lo).alias("_below"),
+        F.array_sort(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x")))).alias("_in"),
+    )
+    r1 = F.floor((F.col("_n") - 1) / 2) - F.col("_below")
+    r2 = F.ceil((F.col("_n") - 1) / 2) - F.col("_below")
+    mid = (F.element_at("_in", (r1 + 1).cast("int")) + F.element_at("_in", (r2 + 1).cast("int"))) / 2.0
+    return g.select(key, mid.alias(f"{x}_median"))
+
+
 def stock_profile(book: DataFrame) -> DataFrame:
-    """Per stock: count, mean, sample std, extremes and median of bucket ``rv``."""
-    rv = realized_volatility(book)
-    return rv.groupBy("stock_id").agg(
+    """Per stock: count, mean, sample std, extremes and median of bucket ``rv``.
+
+    A stock's group grows with the number of buckets, so the median comes from
+    ``grouped_median`` rather than an aggregate that buffers the whole group.
+    """
+    rv = realized_volatility(book).persist()
+    stats = rv.groupBy("stock_id").agg(
         F.count(F.lit(1)).alias("buckets"),
         F.avg("rv").alias("rv_mean"),
         F.stddev_samp("rv").alias("rv_std"),
         F.min("rv").alias("rv_min"),
         F.max("rv").alias("rv_max"),
-        F.median("rv").alias("rv_median"),
+    )
+    return stats.join(grouped_median(rv, "stock_id", "rv"), "stock_id").select(
+        "stock_id", "buckets", "rv_mean", "rv_std", "rv_min", "rv_max", "rv_median"
     )
 
 
