@@ -181,3 +181,22 @@ __all__ = [
     "approx_price_quartiles",
     "approx_distinct_wap",
 ]
+
+
+def liquidity_profile(book: DataFrame, trade: DataFrame) -> DataFrame:
+    """Per stock: how busy and how tight its book is, and how often it trades.
+
+    Built from the per-bucket aggregates, so each tick table is shuffled once and the
+    per-stock step only moves bucket rows.
+    """
+    b = book_bucket_stats(book).select(*BUCKET, "ticks", "price_spread_mean", "total_volume_sum")
+    t = trade_bucket_stats(trade, _no_offsets(trade)).select(*BUCKET, "prints")
+    j = b.join(t, BUCKET, "left")
+    return j.groupBy("stock_id").agg(
+        F.count(F.lit(1)).alias("buckets"),
+        F.avg("ticks").alias("ticks_per_bucket"),
+        F.avg("price_spread_mean").alias("spread_mean"),
+        F.avg("total_volume_sum").alias("volume_per_bucket"),
+        (F.count("prints") / F.count(F.lit(1))).alias("traded_share"),
+        F.avg("prints").alias("prints_per_traded_bucket"),
+    )

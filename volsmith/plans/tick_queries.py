@@ -100,3 +100,8 @@ def second_grid_fill(spark: SparkSession, root: str) -> DataFrame:
     return align.fill_second_grid(read_book(spark, root))
 
 
+
+
+def stock_liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock: snapshots per bucket, mean relative spread, volume and trading share."""
+    return volatility.liquidity_profile(read_book(spark, root), read_trade(spark, root))
