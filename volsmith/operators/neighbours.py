@@ -104,7 +104,7 @@ def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "
         v.select(array_to_vector("vec").alias("features"))
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    labelled = _assign(v, centres)
+    labelled = _assign(v, centres).persist()
     dim = len(centres[0])
     for _ in range(max_rounds):
         means = (
@@ -121,6 +121,7 @@ def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "
         changed = relabelled.join(labelled.withColumnRenamed("cluster", "old"), "time_id").where(
             F.col("cluster") != F.col("old")
         ).count()
+        labelled.unpersist()
         labelled = relabelled
         if changed == 0:
             break
