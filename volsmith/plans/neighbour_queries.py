@@ -145,6 +145,8 @@ def knn_feature_block(keys: DataFrame, edges: DataFrame, values: DataFrame, size
         F.coalesce(F.col(f"{TRADE_RV}_intercept"), F.lit(0.0)).alias(KNN_FEATURES[2]),
     )
     j = keys.select(*BUCKET).join(e, "time_id").join(vals, ["stock_id", "nbr_time_id"], "left")
+    # A neighbour bucket where the stock has no ticks at all has zero trends too.
+    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in (KNN_FEATURES[0], KNN_FEATURES[2])})
     aggs = []
     for k in sizes:
         within = F.col("rank") <= k
