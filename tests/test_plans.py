@@ -8,6 +8,8 @@ from volsmith.plans import feature_queries, tick_queries
 
 
 def _plan(df) -> str:
+    # Cached results of earlier tests would replace parts of the plan; plan from scratch.
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
