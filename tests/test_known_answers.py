@@ -206,3 +206,24 @@ def test_grouped_median_is_exact(spark, n):
         m = len(xs)
         want = (xs[(m - 1) // 2] + xs[m // 2]) / 2
         assert got[g] == pytest.approx(want)
+
+
+def test_network_round_trip(spark, tmp_path):
+    import numpy as np
+
+    from volsmith.operators import network as nn
+
+    # Made-up table: the target is a smooth function of two features.
+    df = spark.range(600).select(
+        F.col("id").cast("int").alias("stock_id"), F.col("id").alias("time_id"),
+        F.rand(1).alias("a"), F.rand(2).alias("b"),
+    ).select("*", (F.lit(1.0) + F.col("a") + 0.5 * F.col("b")).alias("target"))
+    folds = df.select("stock_id", "time_id", (F.col("time_id") % 5).cast("int").alias("fold"))
+    params = nn.NetParams(hidden=(8, 4), rounds=4, local_steps=4, n_quantiles=50)
+    nets, oof = nn.train_network_folds(df, folds, ["a", "b"], params, n_folds=2)
+    nn.save_networks(spark, nets, str(tmp_path / "nets"))
+    back = nn.load_networks(spark, str(tmp_path / "nets"))
+    a = nn.score_networks(nets, df).orderBy("stock_id").toPandas()["prediction"].to_numpy()
+    b = nn.score_networks(back, df).orderBy("stock_id").toPandas()["prediction"].to_numpy()
+    assert np.allclose(a, b) and np.isfinite(a).all() and (a >= 0).all()
+    assert oof.count() == df.where(F.col("time_id") % 5 < 2).count()
