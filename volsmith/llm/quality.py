@@ -22,7 +22,7 @@ from volsmith.llm.tables import whole_text
 #: Hashed features of the scorer.
 FEATURES = 1 << 12
 #: At most this share of good texts is called bad by any one heuristic.
-FALSE_ALARMS = 0.01
+FALSE_ALARMS = 0.002
 #: For each measure of a text: up to where it speaks for a good text, and from where for a
 #: bad one. Between the two there is no vote.
 RULES = {
