@@ -12,6 +12,8 @@ from volsmith.llm.tables import by_size
 
 #: A space that no word follows directly; such texts are encoded in one go.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Signs that end words without joining them in a token.
+_SIGNS = ".,;:!?)]}\"*#$%&"
 _encoders: dict[int, WordCachedEncoder] = {}
 
 
@@ -33,6 +35,7 @@ class WordCachedEncoder:
         special = [t for t in self.marked.get_added_tokens_decoder().items() if t[1].special]
         self.mark_id, self.mark = (special[0][0], special[0][1].content) if special else (None, None)
         self.words: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
         self.remembered = remembered
 
     def _direct(self, texts: list[str]) -> list[bytes]:
@@ -40,24 +43,33 @@ class WordCachedEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _learn(self, words: list[str]) -> None:
-        """Ids of new words, a few hundred to a call with a special token between them."""
-        clean = [w for w in words if self.mark and self.mark not in w]
+        """Ids of new words. Signs after letters are tokens of their own, so a known word
+        with a known ending needs no call; the rest go a few hundred to a call with a special
+        token between them."""
+        parted = {w: core for w in words if (core := w.rstrip(_SIGNS)) != w and core.isalpha()}
+        cores = {w for w in words if w not in parted}
+        cores.update(core for core in parted.values() if core not in self.words)
+        endings = list({w[len(core) :] for w, core in parted.items()} - self.endings.keys())
+        self.endings.update(zip(endings, self._direct(endings), strict=True))
+        clean = [w for w in cores if self.mark and self.mark not in w]
         for at in range(0, len(clean), 500):
             part = clean[at : at + 500]
-            joined = self.mark.join(" " + w for w in part)
+            joined = self.mark.join([" " + w for w in part])
             ids = np.array(self.marked.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark_id)
+            cuts = np.flatnonzero(ids == self.mark_id) * 4
             raw = ids.tobytes()
-            ends = [*(cuts * 4).tolist(), len(raw)]
-            starts = [0, *(cuts * 4 + 4).tolist()]
-            self.words.update(zip(part, (raw[a:b] for a, b in zip(starts, ends)), strict=True))
-        other = [w for w in words if w not in self.words]
+            ends, starts = [*cuts.tolist(), len(raw)], [0, *(cuts + 4).tolist()]
+            self.words.update(zip(part, [raw[a:b] for a, b in zip(starts, ends)], strict=True))
+        other = [w for w in cores if w not in self.words]
         self.words.update(zip(other, self._direct([" " + w for w in other]), strict=True))
+        for w, core in parted.items():
+            self.words[w] = self.words[core] + self.endings[w[len(core) :]]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for group in by_size(texts):
             split = [[t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in group]
+            before = len(self.words)
             new = list({w for words in split for w in words[1:] if w not in self.words})
             self._learn(new)
             heads = self._direct([words[0] for words in split])
@@ -65,8 +77,9 @@ class WordCachedEncoder:
             for head, words in zip(heads, split, strict=True):
                 yield b"".join([head, *[known[w] for w in words[1:]]])
             if len(known) > self.remembered:
-                for w in new:
-                    del known[w]
+                while len(known) > before:
+                    known.popitem()  # the newest
+                self.endings.clear()
 
 
 def encoder(vocabulary: str) -> WordCachedEncoder:
