@@ -86,10 +86,11 @@ def with_following(docs: DataFrame, parts: int) -> DataFrame:
 
     Returns (run, ahead, doc_id, text), partitioned by run and sorted. Rows marked ``ahead``
     belong to the next run; the last run is followed by the first. Runs are cut at quantiles
-    of ``doc_id``, so no task holds more than a few runs.
+    of ``doc_id``, and each task holds several.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    cuts = np.unique(texts.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) or [])
+    runs = 8 * parts  # several to a task, so that chance evens out their sizes
+    cuts = np.unique(texts.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) or [])
     cuts = cuts[::-1]
 
     @F.pandas_udf("int")

@@ -69,13 +69,11 @@ class WordCachedEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for group in by_size(texts):
             split = [[t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in group]
-            before = len(self.words)
-            new = list({w for words in split for w in words[1:] if w not in self.words})
-            self._learn(new)
-            heads = self._direct([words[0] for words in split])
-            known = self.words
+            heads = self._direct([words.pop(0) for words in split])
+            known, before = self.words, len(self.words)
+            self._learn(list(set().union(*split).difference(known)))
             for head, words in zip(heads, split, strict=True):
-                yield b"".join([head, *[known[w] for w in words[1:]]])
+                yield head + b"".join([known[w] for w in words])
             if len(known) > self.remembered:
                 while len(known) > before:
                     known.popitem()  # the newest

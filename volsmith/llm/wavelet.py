@@ -1,7 +1,8 @@
 """Token ids in wavelet matrices: one compressed shard answers access, count and lookup.
 
 A store is a folder of Parquet files. Each row is a shard: the documents it holds, in
-ascending ``doc_id``, and the wavelet matrix of their joined ids. Plane ``k`` keeps bit
+ascending ``doc_id``, the number of ids before them in their part of the store, and the
+wavelet matrix of their joined ids. Plane ``k`` keeps bit
 ``k`` (from the highest) of every id, after ids with a 0 in the planes above were moved
 before those with a 1. Ones are counted per block, so a rank reads one block.
 """
@@ -14,18 +15,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volsmith.llm.tables import whole_text
 from volsmith.llm.tokens import encoder
 
 #: Ids in a rank block (a multiple of 8), and about as many ids in a shard.
-BLOCK, SHARD = 512, 1 << 20
+BLOCK, SHARD = 512, 1 << 18
 _ONES = np.array([bin(x).count("1") for x in range(256)], dtype=np.uint8)
 
 SHARD_SCHEMA = (
-    "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, "
+    "part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "zeros array<long>, planes array<binary>, ones array<binary>"
 )
 
@@ -122,7 +123,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encode, part, first = encoder(vocabulary), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         held: list[bytes] = []
         size = 0
@@ -131,7 +132,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
             ids = np.frombuffer(b"".join(held), dtype="<u4")
             made = WaveletMatrix.build(ids.astype(np.uint16) if ids.max() < 1 << 16 else ids)
             row = {
-                "part": part, "shard": number, "n_tokens": len(ids), "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in held],
+                "part": part, "first": first, "n_tokens": len(ids), "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in held],
                 "zeros": made.zeros, "planes": [p.tobytes() for p in made.planes], "ones": [o.tobytes() for o in made.ones],
             }
             return pa.RecordBatch.from_pylist([row], schema=kind)
@@ -143,12 +144,12 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
                 size += len(ids) // 4 + 1
                 if size >= SHARD:
                     yield shard()
-                    doc_ids, held, size, number = [], [], 0, number + 1
+                    doc_ids, held, size, first = [], [], 0, first + size
         if held:
             yield shard()
 
     kind = pa.schema(
-        [("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+        [("part", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
          ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary()))]
     )
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -157,13 +158,13 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """All documents of a store: doc_id, start (ids of all documents before it), ids."""
+    """All documents of a store: doc_id, start (ids of all documents before it), ids.
+
+    Only the size of each part, one number for each task that wrote, comes to the driver.
+    """
     store = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    parts = store.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    inside = Window.partitionBy("part").orderBy("shard")
-    starts = store.select("part", "shard", (F.sum("n_tokens").over(inside) - F.col("n_tokens")).alias("inside"))
-    starts = starts.join(parts, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("first"))
+    sizes = sorted(store.groupBy("part").agg(F.sum("n_tokens")).collect())
+    before = dict(zip([part for part, _ in sizes], np.cumsum([0, *(n for _, n in sizes)]).tolist()))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,17 +172,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 row = batch.slice(at, 1).to_pylist()[0]
                 ids = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["ones"]).values().astype("<u4").tobytes()
                 stops = np.cumsum(row["lengths"])
-                offsets = np.concatenate([[0], stops]) * 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * len(stops), pa.int32()), pa.array([row["shard"]] * len(stops), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
-                     pa.array(stops - row["lengths"], pa.int64()), pa.array([ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                    names=["part", "shard", "doc_id", "inside", "ids"],
-                )
-
-    documents = store.mapInArrow(unpack, "part int, shard int, doc_id long, inside long, ids binary")
-    return documents.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("first") + F.col("inside")).alias("start"), "ids"
-    )
+                starts = stops - row["lengths"]
+                parts = [ids[a * 4 : b * 4] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+                starts += before[row["part"]] + row["first"]
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts), pa.array(parts, pa.binary())], names=["doc_id", "start", "ids"])
+
+    return store.mapInArrow(unpack, "doc_id long, start long, ids binary")
 
 
 def find_token(spark: SparkSession, path: str, token_id: int) -> DataFrame:
