@@ -90,12 +90,13 @@ def exact_knn(vectors: DataFrame, k: int, vec: str = "vec", group: str | None =
     return _rank(edges, k)
 
 
-def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "vec", max_rounds: int = 50) -> DataFrame:
+def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "vec", max_rounds: int = 1000) -> DataFrame:
     """k-means labels per bucket, refined to a fixed point and numbered densely.
 
     MLlib's ``KMeans`` gives the initial centres; Lloyd rounds then repeat (centres as
     small literal arrays, assignment as a column expression) until no bucket changes
-    cluster, so every vector is nearest to the mean of its own cluster.
+    cluster, so every vector is nearest to the mean of its own cluster. A cluster that
+    loses all its vectors starts again from the vector farthest from its centre.
     """
     v = vectors.select("time_id", F.transform(F.col(vec), lambda x: F.coalesce(x, F.lit(0.0))).alias("vec")).persist()
     distinct = v.select("vec").distinct().count()
@@ -117,6 +118,10 @@ def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "
         for r in means:
             by_cluster.setdefault(r["cluster"], [0.0] * dim)[r["i"]] = float(r["m"])
         new_centres = [by_cluster[c] for c in sorted(by_cluster)]
+        if len(new_centres) < kk:
+            nearest = F.least(*[euclid(F.col("vec"), double_array(c)) for c in new_centres], F.lit(float("inf")))
+            far = v.select("vec", nearest.alias("d")).groupBy("vec", "d").agg(F.min("time_id").alias("t"))
+            new_centres += [r["vec"] for r in far.orderBy(F.desc("d"), "t").limit(kk - len(new_centres)).collect()]
         relabelled = _assign(v, new_centres).persist()
         changed = relabelled.join(labelled.withColumnRenamed("cluster", "old"), "time_id").where(
             F.col("cluster") != F.col("old")
@@ -125,6 +130,8 @@ def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "
         labelled = relabelled
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"the clusters still change after {max_rounds} rounds")
     dense = labelled.select("cluster").distinct().select(
         "cluster", (F.dense_rank().over(Window.orderBy("cluster")) - 1).alias("label")
     )

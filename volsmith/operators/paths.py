@@ -113,8 +113,11 @@ def successors(path: DataFrame) -> DataFrame:
 
 
 def path_price_returns(keys: DataFrame, path: DataFrame, edges_prices: DataFrame, missing: float = -1.0) -> DataFrame:
-    """Per keyed (stock, anchor): returns between interleaved start/end prices on the path."""
-    kp = keys.select("stock_id", "time_id").join(path.select("time_id", "pos", "nbr_time_id"), "time_id")
+    """Per keyed (stock, anchor): returns between interleaved start/end prices on the path.
+
+    A key whose bucket has no path keeps its row, as one whose prices are all missing.
+    """
+    kp = keys.select("stock_id", "time_id").join(path.select("time_id", "pos", "nbr_time_id"), "time_id", "left")
     prices = edges_prices.select("stock_id", F.col("time_id").alias("nbr_time_id"), "start_price", "end_price")
     kp = kp.join(prices, ["stock_id", "nbr_time_id"], "left")
     g = kp.groupBy("stock_id", "time_id").agg(

@@ -199,11 +199,20 @@ def quantile_normal(
 ) -> list[DataFrame]:
     """Map columns to standard normal scores through their training quantiles.
 
-    Knots are ``percentile_approx`` quantiles (rank error 1/accuracy, bounded memory);
-    the CDF is interpolated and clipped to [1e-7, 1 − 1e-7] before Φ⁻¹.
+    Knots lie between the two order statistics around each quantile, which come from
+    ``percentile_approx`` (rank error 1/accuracy, bounded memory); the CDF is interpolated and clipped to [1e-7, 1 − 1e-7] before Φ⁻¹.
     """
-    probs = [i / (n_quantiles - 1) for i in range(n_quantiles)]
-    row = train.agg(*[F.percentile_approx(c, double_array(probs), accuracy).alias(c) for c in cols]).first()
+    sizes = train.agg(*[F.count(c).alias(c) for c in cols]).first()
+    at = {c: [i * (sizes[c] - 1) / (n_quantiles - 1) for i in range(n_quantiles)] for c in cols if sizes[c]}
+
+    def order_statistics(c: str, extra: int) -> Column:
+        ranks = [min(math.floor(h) + extra, sizes[c] - 1) for h in at[c]]
+        return F.percentile_approx(c, double_array([(r + 0.5) / sizes[c] for r in ranks]), accuracy)
+
+    found = train.agg(F.lit(0), *[order_statistics(c, x).alias(f"{c}_{x}") for c in at for x in (0, 1)]).first()
+    row: dict[str, list[float] | None] = dict.fromkeys(cols)
+    for c, places in at.items():
+        row[c] = [a + (h % 1) * (b - a) for h, a, b in zip(places, found[f"{c}_0"], found[f"{c}_1"], strict=True)]
     out = []
     for df in frames:
         order = list(df.columns)

@@ -153,12 +153,12 @@ def approx_price_quartiles(trade: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_distinct_wap(book: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_wap(book: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct ``wap1`` values per stock-bucket from an HLL sketch.
 
     The sketch (``hll_sketch_agg`` over the 64-bit hash of each value) holds its
-    coupons exactly while a bucket is small and switches to a fixed 2^lg_k-register
-    array beyond that, so memory per group is bounded and sketches can be merged.
+    coupons exactly for up to about 2^lg_k / 11 values, more than a bucket has seconds,
+    and switches to a fixed 2^lg_k-register array beyond that, so memory per group is bounded and sketches can be merged.
     Nulls are skipped and repeated rows add nothing.
     """
     h = F.when(wap(1).isNotNull(), F.xxhash64(wap(1)))

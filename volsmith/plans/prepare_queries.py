@@ -138,5 +138,5 @@ def label_ingest(spark: SparkSession, root: str) -> DataFrame:
     good, bad = _label_table(spark, root)
     base = work_dir(spark, "labels")
     save_table(spark, bad, f"{base}/quarantine")
-    keyed = good.repartition("stock_id").sortWithinPartitions(*BUCKET)
+    keyed = good.repartition(*BUCKET).sortWithinPartitions(*BUCKET)
     return save_table(spark, keyed, f"{base}/requests")

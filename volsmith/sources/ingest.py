@@ -48,6 +48,10 @@ def first_broken_rule(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+#: Tasks that share a stock's rows, and so files in its folder.
+STOCK_PARTS = 16
+
+
 def validate(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Split distinct rows into passing rows and quarantined rows with their ``rule``."""
     checked = df.distinct().select("*", first_broken_rule(rules).alias("rule"))
@@ -59,6 +63,9 @@ def validate(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame,
 def ingest(spark: SparkSession, frames: list[DataFrame], rules: list[tuple[str, Column]], out: str) -> DataFrame:
     """Validate, drop repeats and write ``out/clean`` by stock and ``out/quarantine``.
 
+    Each stock's buckets are spread over ``STOCK_PARTS`` tasks, so a stock with a large
+    share of all ticks is not written by one.
+
     Returns the written clean table.
     """
     rows = frames[0]
@@ -66,5 +73,5 @@ def ingest(spark: SparkSession, frames: list[DataFrame], rules: list[tuple[str,
         rows = rows.unionByName(f)
     good, bad = validate(rows, rules)
     save_table(spark, bad, f"{out}/quarantine")
-    clean = save_table(spark, good.repartition("stock_id"), f"{out}/clean", partition_by=["stock_id"])
+    clean = save_table(spark, good.repartition("stock_id", F.pmod(F.xxhash64("time_id"), F.lit(STOCK_PARTS))), f"{out}/clean", partition_by=["stock_id"])
     return clean.select(*rows.columns)
