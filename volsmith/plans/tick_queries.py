@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from volsmith.keys import TICK
@@ -80,6 +81,12 @@ def stock_volatility_profile(spark: SparkSession, root: str) -> DataFrame:
     return volatility.stock_profile(read_book(spark, root))
 
 
+def stock_volatility_profile_by_split(spark: SparkSession, root: str) -> DataFrame:
+    """The volatility profile of each stock over training and over test buckets, side by side."""
+    splits = [volatility.stock_profile(read_book(spark, root, s)).select(F.lit(s).alias("split"), "*") for s in ("train", "test")]
+    return splits[0].unionByName(splits[1])
+
+
 def bucket_cross_section_rv(spark: SparkSession, root: str) -> DataFrame:
     return volatility.market_volatility(read_book(spark, root))
 
