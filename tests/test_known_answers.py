@@ -219,7 +219,7 @@ def test_network_round_trip(spark, tmp_path):
         F.rand(1).alias("a"), F.rand(2).alias("b"),
     ).select("*", (F.lit(1.0) + F.col("a") + 0.5 * F.col("b")).alias("target"))
     folds = df.select("stock_id", "time_id", (F.col("time_id") % 5).cast("int").alias("fold"))
-    params = nn.NetParams(hidden=(8, 4), rounds=4, local_steps=4, n_quantiles=50)
+    params = nn.NetParams(hidden=(8, 4), rounds=4, passes=1, rows_per_partition=100, n_quantiles=50)
     nets, oof = nn.train_network_folds(df, folds, ["a", "b"], params, n_folds=2)
     nn.save_networks(spark, nets, str(tmp_path / "nets"))
     back = nn.load_networks(spark, str(tmp_path / "nets"))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volsmith.functions.columns import bucket_whole, int_array
+from volsmith.functions.columns import bucket_whole
 from volsmith.keys import BOOK_VALUES, BUCKET, BUCKET_SECONDS, SEC, TICK
 from volsmith.sources.tables import distinct_ticks
 
-MAX_STOCKS = 4096
-
 
 def book_offsets(book: DataFrame) -> DataFrame:
     """First book second of each stock-bucket: ``(stock_id, time_id, offset)``.
@@ -60,28 +58,19 @@ def bucket_order_by(col: str):
     return Window.partitionBy(*BUCKET).orderBy(col)
 
 
-def stock_ids(df: DataFrame) -> list[int]:
-    """The distinct stock ids of a table, ascending.
+def stock_grid(times: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Every pair of a stock of ``stocks`` and a bucket of ``times``, once each.
 
-    The stock universe is small and fixed (about a hundred listed stocks), so it is
-    safe to hold on the driver; a larger universe is rejected rather than collected.
+    The pairs themselves are the result, so the product does no more work than writing
+    them takes. Spark broadcasts the shorter list only if its measured size allows it.
     """
-    ids = [r[0] for r in df.select("stock_id").distinct().orderBy("stock_id").limit(MAX_STOCKS + 1).collect()]
-    if len(ids) > MAX_STOCKS:
-        raise ValueError(f"more than {MAX_STOCKS} stocks; the stock universe is expected to be small")
-    return [i for i in ids if i is not None]
-
-
-def stock_grid(times: DataFrame, stocks: list[int]) -> DataFrame:
-    """Every (stock, bucket) pair of a bucket set and a stock list."""
-    arr = int_array(stocks)
-    return times.select(F.explode(arr).alias("stock_id"), "time_id")
+    known = stocks.select("stock_id").where(F.col("stock_id").isNotNull()).distinct()
+    return known.crossJoin(times.select("time_id").distinct())
 
 
 def densify(labels: DataFrame, book: DataFrame, trade: DataFrame) -> DataFrame:
     """Labelled stocks × book buckets, flagging which data exist for each pair."""
-    times = book.select("time_id").distinct()
-    grid = stock_grid(times, stock_ids(labels))
+    grid = stock_grid(book, labels)
     has_book = book.select(*BUCKET).distinct().withColumn("has_book", F.lit(True))
     has_trade = trade.select(*BUCKET).distinct().withColumn("has_trade", F.lit(True))
     has_target = labels.select(*BUCKET).distinct().withColumn("has_target", F.lit(True))

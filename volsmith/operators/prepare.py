@@ -14,10 +14,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volsmith.functions.columns import double_array, int_array
+from volsmith.functions.columns import double_array
 from volsmith.functions.normal import norm_ppf
 from volsmith.keys import BUCKET
-from volsmith.operators.align import stock_grid, stock_ids
+from volsmith.operators.align import stock_grid
 
 DEFAULT_SEED = 2021
 FOLDS = 5
@@ -36,29 +36,25 @@ def row_folds(labels: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -
 
 def target_matrix(labels: DataFrame) -> DataFrame:
     """One row per bucket: the targets of all stocks in stock order, gaps mean-filled."""
-    stocks = stock_ids(labels)
     t = labels.select(*BUCKET, "target").dropDuplicates(BUCKET)
     means = t.groupBy("stock_id").agg(F.avg("target").alias("stock_mean"))
-    grid = stock_grid(t.select("time_id").distinct(), stocks)
-    filled = grid.join(t, BUCKET, "left").join(F.broadcast(means), "stock_id", "left")
+    filled = stock_grid(t, t).join(t, BUCKET, "left").join(means, "stock_id", "left")
     filled = filled.select(*BUCKET, F.coalesce("target", "stock_mean").alias("value"))
     g = filled.groupBy("time_id").agg(F.array_sort(F.collect_list(F.struct("stock_id", "value"))).alias("cells"))
     return g.select(
         "time_id",
-        int_array(stocks).alias("stock_ids"),
+        F.transform("cells", lambda c: c["stock_id"]).alias("stock_ids"),
         F.transform("cells", lambda c: c["value"]).alias("targets"),
     )
 
 
 def _bucket_vectors_long(labels: DataFrame) -> DataFrame:
     """Mean-filled targets per (bucket, stock), each stock scaled to [−1, 1]."""
-    stocks = stock_ids(labels)
     t = labels.select(*BUCKET, "target").dropDuplicates(BUCKET)
     stats = t.groupBy("stock_id").agg(
         F.avg("target").alias("m"), F.min("target").alias("lo"), F.max("target").alias("hi")
     )
-    grid = stock_grid(t.select("time_id").distinct(), stocks)
-    f = grid.join(t, BUCKET, "left").join(F.broadcast(stats), "stock_id", "left")
+    f = stock_grid(t, t).join(t, BUCKET, "left").join(stats, "stock_id", "left")
     v = F.coalesce("target", "m")
     scaled = F.coalesce(F.lit(-1.0) + F.lit(2.0) * F.try_divide(v - F.col("lo"), F.col("hi") - F.col("lo")), F.lit(0.0))
     return f.select(*BUCKET, scaled.alias("x"))
@@ -75,7 +71,7 @@ def group_folds(labels: DataFrame, folds: int = FOLDS, stratum_size: int = 10000
     """
     x = _bucket_vectors_long(labels)
     centroid = x.groupBy("stock_id").agg(F.avg("x").alias("c"))
-    d = x.join(F.broadcast(centroid), "stock_id").groupBy("time_id").agg(
+    d = x.join(centroid, "stock_id").groupBy("time_id").agg(
         F.sqrt(F.sum((F.col("x") - F.col("c")) ** 2)).alias("dist")
     )
     d = d.persist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from volsmith.functions.columns import bucket_order, bucket_whole
 from volsmith.keys import BUCKET, BUCKET_SECONDS, SEC
-from volsmith.operators.align import stock_grid, stock_ids
+from volsmith.operators.align import stock_grid
 from volsmith.sources.tables import distinct_ticks
 
 REAL_TICK = 0.01
@@ -58,7 +58,7 @@ def price_edges(book: DataFrame, real_tick: float = REAL_TICK) -> DataFrame:
     )
     scale = F.try_divide(F.lit(real_tick), F.col("tick"))
     g = g.select(*BUCKET, (F.col("first_mid") * scale).alias("start_price"), (F.col("last_mid") * scale).alias("end_price"))
-    grid = stock_grid(book.select("time_id").distinct(), stock_ids(book))
+    grid = stock_grid(book, book)
     return grid.join(g, BUCKET, "left").select(*BUCKET, "start_price", "end_price")
 
 
@@ -108,7 +108,7 @@ def scaled_panel(book: DataFrame, real_tick: float = REAL_TICK) -> DataFrame:
         F.max(F.greatest("start_price", "avg_price", "end_price")).alias("hi"),
     )
     kept = per_stock.where(F.col("n") == F.lit(universe)).select("stock_id", "lo", "hi")
-    j = priced.join(F.broadcast(kept), "stock_id")
+    j = priced.join(kept, "stock_id")
 
     def unit(c: str) -> Column:
         return F.try_divide(F.col(c) - F.col("lo"), F.col("hi") - F.col("lo")).alias(c.replace("_price", ""))
