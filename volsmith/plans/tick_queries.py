@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 from volsmith.keys import TICK
-from volsmith.operators import align, volatility
+from volsmith.operators import align, costs, volatility
 from volsmith.operators.ticks import book_snapshots, book_measures, trade_snapshots
 from volsmith.sources.tables import distinct_ticks, read_book, read_trade
 
@@ -107,6 +107,9 @@ def second_grid_fill(spark: SparkSession, root: str) -> DataFrame:
     return align.fill_second_grid(read_book(spark, root))
 
 
+def trade_execution_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What trading cost in each stock-bucket, relative to the mid price at each print."""
+    return costs.execution_cost(read_trade(spark, root), read_book(spark, root))
 
 
 def stock_liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
