@@ -48,7 +48,7 @@ class WaveletMatrix:
             high = (values >> bit & 1).astype(bool)
             packed = np.packbits(high)
             blocks = np.add.reduceat(_ONES[packed], np.arange(0, len(packed), BLOCK // 8), dtype=np.uint32) if len(packed) else np.zeros(0, np.uint32)
-            # Taking by position is about three times as fast as by a mask of mixed bits.
+            # Taking by position is faster than by a mask of mixed bits.
             low = values.take(np.flatnonzero(~high))
             values = np.concatenate([low, values.take(np.flatnonzero(high))])
             zeros.append(len(low))
@@ -109,8 +109,8 @@ class WaveletMatrix:
         for depth, (zeros, plane) in enumerate(zip(self.zeros[::-1], self.planes[::-1], strict=True)):
             high = np.unpackbits(plane, count=self.size).astype(bool)
             above = np.empty_like(values)
-            above[np.flatnonzero(~high)] = values[:zeros]
-            above[np.flatnonzero(high)] = values[zeros:] | np.uint32(1 << depth)
+            above[~high] = values[:zeros]
+            above[high] = values[zeros:] | np.uint32(1 << depth)
             values = above
         return values
 
