@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from volsmith.operators import models, prepare, volatility
@@ -31,3 +32,20 @@ def test_distinct_prices_are_never_overcounted(spark):
     )
     counts = volatility.approx_distinct_wap(book).agg(F.min("approx_count_unique"), F.max("approx_count_unique")).first()
     assert 594 <= counts[0] and counts[1] <= 600
+
+
+def test_fold_models_score_every_row_once(spark):
+    """Made-up rows, among them labels of 0 and a request that comes twice."""
+    table = spark.range(400).select(
+        (F.col("id") % 4).cast("int").alias("stock_id"), F.floor(F.col("id") / 4).alias("time_id"), (F.col("id") % 10 / 10).alias("a"),
+        F.when(F.col("id") % 50 > 0, 0.01 + F.col("id") % 10 / 1000).otherwise(0.0).alias("target"),
+    )
+    trained, predicted = models.train_folds(table, prepare.row_folds(table), ["a"], True, models.TreeParams(max_iter=2))
+    assert predicted.where(F.col("prediction").isNotNull()).count() == 400
+    requests = table.limit(5).unionByName(table.limit(1)).withColumn("row_id", F.lit("r"))
+    scored = models.score_average(trained.models, requests, ["a"], ["row_id"])
+    assert scored.columns == ["stock_id", "time_id", "row_id", "prediction"]
+    rows = requests.withColumn("weight", F.lit(1.0))
+    each = [[r[0] for r in m.transform(rows).select("prediction").collect()] for m in trained.models]
+    wanted = [sum(p) / len(p) for p in zip(*each, strict=True)]
+    assert [r["prediction"] for r in scored.collect()] == pytest.approx(wanted)
