@@ -45,6 +45,8 @@ def noise(count: int) -> list[str]:
 
 def test_cached_words_give_the_library_ids(vocabulary, library):
     texts = [*ODD, *noise(2000)]
+    pick = random.Random(7)
+    texts += ["".join(pick.choice(["a", "Bé", "ß", ".", "\n", ",", " ", " the", "ª", "ɐ", "'s", "7"]) for _ in range(30)) for _ in range(2000)]
     encode = tokens.WordCachedEncoder(vocabulary, remembered=50)
     assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [library(t) for t in texts]
 

@@ -6,78 +6,80 @@ import os
 import re
 from collections.abc import Iterator
 
-import numpy as np
-
 from volsmith.llm.tables import by_size
 
 #: A space that no word follows directly; such texts are encoded in one go.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Signs that end words without joining them in a token.
-_SIGNS = ".,;:!?)]}\"*#$%&"
+#: Latin letters, and signs that end words without joining them in a token.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"""[.,;:!?)\]}"*#$%&]"""
+#: Runs of letters with signs, or signs and one line end, between them.
+_PLAIN = re.compile(rf"[{_LETTERS}]+(?:(?:{_SIGNS}+\n?|\n)[{_LETTERS}]+)*{_SIGNS}*")
+_RUNS = re.compile(rf"[{_LETTERS}]+|[^{_LETTERS}]+")
 _encoders: dict[int, WordCachedEncoder] = {}
 
 
-class WordCachedEncoder:
+class WordCachedEncoder(dict[str, bytes]):
     """Encodes texts and remembers the ids of words.
 
     Byte-level vocabularies never join a token across a space that starts a word, so the
-    ids of a text are the ids of its space-led words in order. Only words that the process
-    has not met lately go through the tokenizer. At most ``remembered`` words are kept.
+    ids of a text are the ids of its space-led words in order. Nor do they join letters with
+    signs or line ends, so runs of letters go straight to the merges of the vocabulary. All
+    else takes the tokenizer's whole way. The first ``remembered`` words are kept.
     """
 
     def __init__(self, vocabulary: str, remembered: int = 400_000) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-
-        self.plain = Tokenizer.from_str(vocabulary)
-        self.plain.encode_special_tokens = True
-        self.marked = Tokenizer.from_str(vocabulary)
-        special = [t for t in self.marked.get_added_tokens_decoder().items() if t[1].special]
-        self.mark_id, self.mark = (special[0][0], special[0][1].content) if special else (None, None)
-        self.words: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {}
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        written = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [c for c in map(chr, range(0x250)) if c == " " or re.match(f"[{_LETTERS}]", c)]
+        self.written = {ord(c): written.pre_tokenize_str(c)[0][0] for c in letters}
+        self.signs: dict[str, bytes] = {}
         self.remembered = remembered
 
     def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Ids of new words. Signs after letters are tokens of their own, so a known word
-        with a known ending needs no call; the rest go a few hundred to a call with a special
-        token between them."""
-        parted = {w: core for w in words if (core := w.rstrip(_SIGNS)) != w and core.isalpha()}
-        cores = {w for w in words if w not in parted}
-        cores.update(core for core in parted.values() if core not in self.words)
-        endings = list({w[len(core) :] for w, core in parted.items()} - self.endings.keys())
-        self.endings.update(zip(endings, self._direct(endings), strict=True))
-        clean = [w for w in cores if self.mark and self.mark not in w]
-        for at in range(0, len(clean), 500):
-            part = clean[at : at + 500]
-            joined = self.mark.join([" " + w for w in part])
-            ids = np.array(self.marked.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark_id) * 4
-            raw = ids.tobytes()
-            ends, starts = [*cuts.tolist(), len(raw)], [0, *(cuts + 4).tolist()]
-            self.words.update(zip(part, [raw[a:b] for a, b in zip(starts, ends)], strict=True))
-        other = [w for w in cores if w not in self.words]
-        self.words.update(zip(other, self._direct([" " + w for w in other]), strict=True))
-        for w, core in parted.items():
-            self.words[w] = self.words[core] + self.endings[w[len(core) :]]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [b"".join([self.raw[i] for i in e.ids]) for e in found]
+
+    def _letters(self, run: str) -> bytes:
+        return b"".join([self.raw[t.id] for t in self.merges.tokenize(run.translate(self.written))])
+
+    def _between(self, run: str) -> bytes:
+        if run[0].isalpha():
+            return self._letters(run)
+        if run not in self.signs:
+            found = self._direct([run])[0]
+            if len(self.signs) >= self.remembered:
+                return found
+            self.signs[run] = found
+        return self.signs[run]
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word that follows a space."""
+        if not _PLAIN.fullmatch(word):
+            ids = self._direct([" " + word])[0]
+        elif word.isalpha():
+            ids = self._letters(" " + word)
+        else:
+            first, *others = _RUNS.findall(word)
+            ids = self[first] + b"".join(map(self._between, others))
+        if len(self) < self.remembered:
+            self[word] = ids
+        return ids
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for group in by_size(texts):
             split = [[t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in group]
             heads = self._direct([words.pop(0) for words in split])
-            known, before = self.words, len(self.words)
-            self._learn(list(set().union(*split).difference(known)))
             for head, words in zip(heads, split, strict=True):
-                yield head + b"".join([known[w] for w in words])
-            if len(known) > self.remembered:
-                while len(known) > before:
-                    known.popitem()  # the newest
-                self.endings.clear()
+                yield head + b"".join(map(self.__getitem__, words))
 
 
 def encoder(vocabulary: str) -> WordCachedEncoder:
