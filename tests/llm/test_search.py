@@ -28,6 +28,20 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(r["vec_id"] for r in few) == [1, 2]
 
 
+@pytest.mark.parametrize("factor", [1, 1 << 20])
+def test_groups_of_candidates_lose_no_vector(monkeypatch, factor):
+    """Clustered vectors, so that groups are passed over; the larger ones need whole-number products."""
+    monkeypatch.setattr(nearest, "GROUP", 64)
+    pick = np.random.default_rng(8)
+    vectors = (pick.integers(-50, 50, (12, 8))[pick.integers(0, 12, 3000)] + pick.integers(-2, 3, (3000, 8))) * factor + pick.integers(0, 3, (3000, 8))
+    vec_ids, own = pick.permutation(3000), np.arange(0, 3000, 40)
+    pivots = nearest.spread_pivots(vectors.astype(float), 12)
+    at, rows, scores = nearest.best_of_block(vectors[own], own, vectors, vec_ids, pivots, 9)
+    for query, row in enumerate(own):
+        best = sorted((-int(vectors[row] @ vectors[i]), int(vec_ids[i])) for i in range(3000) if i != row)[:9]
+        assert sorted(zip((-scores[at == query]).tolist(), vec_ids[rows[at == query]].tolist(), strict=True)) == best
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.01]), (2, [float("nan"), 1.0]), (3, [float("-inf")]), (4, None), (5, [None, 1.0])]
     got = spark.createDataFrame(rows, "vec_id int, embedding array<float>").select("vec_id", nearest.scaled("embedding", 64).alias("v")).collect()

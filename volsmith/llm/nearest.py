@@ -1,9 +1,10 @@
 """Exact top-k by inner product, with bounds from a table of distances to pivots.
 
 A vector's distances to a few pivots bound its distance to any query from below (triangle
-inequality), and so its score from above. Candidates are scored in the order of their
-bounds until no bound reaches the k-th best score. Vectors travel in blocks, and each task
-compares one block of queries with one block of candidates.
+inequality), and so its score from above. Candidates near the same pivot form groups that
+share one bound. Groups are scored in the order of their bounds, for all queries that they
+can still serve at once, until no bound reaches a query's k-th best score. Vectors travel in
+blocks, and each task compares one block of queries with one block of candidates.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from volsmith.llm.tables import stored
 
-#: Vectors in a block of candidates and of queries, and the number of pivots.
-CANDIDATES, QUERIES, PIVOTS = 8192, 512, 16
+#: Vectors in a block of candidates, in a group of them and in a block of queries; pivots.
+CANDIDATES, GROUP, QUERIES, PIVOTS = 8192, 512, 512, 16
 _BLOCK = "block long, size int, vec_ids binary, asked binary, vectors binary"
 
 
 def _pivot_table(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances of vectors (rows) to pivots (columns)."""
     return np.stack([np.sqrt(((vectors - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
 
 
@@ -37,26 +39,50 @@ def spread_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.array(picked)
 
 
-def best_of_block(query: np.ndarray, own: int, bounds: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the k best candidates; ``own`` is the query's own row or -1."""
-    if own >= 0:
-        bounds[own] = -np.inf
-    step = min(max(8 * k, 128), len(bounds))
-    rows = np.argpartition(-bounds, step - 1)[:step]
-    rows = rows[bounds[rows] > -np.inf]
-    scores = vectors[rows] @ query
-    bounds[rows] = -np.inf
+def group_bounds(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Groups of candidate rows, and for each query (row) and group the highest score possible."""
+    table, asked = _pivot_table(vectors, pivots), _pivot_table(queries, pivots)
+    order = np.lexsort((table.min(axis=1), table.argmin(axis=1)))
+    groups = [order[at : at + GROUP] for at in range(0, len(order), GROUP)]
+    squares, asked_squares = (vectors**2).sum(axis=1), (queries**2).sum(axis=1)
+    bounds = np.empty((len(queries), len(groups)))
+    for at, rows in enumerate(groups):
+        low, high = table[rows].min(axis=0), table[rows].max(axis=0)
+        apart = np.maximum(np.maximum(low - asked, asked - high), 0).max(axis=1)
+        total = squares[rows].max() + asked_squares
+        bounds[:, at] = (total - apart**2) / 2 + 1e-9 * total + 1e-6
+    return groups, bounds
 
-    def least() -> float:
-        return float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf
 
-    rest = np.flatnonzero((bounds >= least()) & (bounds > -np.inf))
-    rest = rest[np.argsort(-bounds[rest], kind="stable")]
-    while len(rest) and bounds[rest[0]] >= least():
-        taken, rest = rest[:1024], rest[1024:]
-        rows, scores = np.concatenate([rows, taken]), np.concatenate([scores, vectors[taken] @ query])
-    best = np.lexsort((vec_ids[rows], -scores))[:k]
-    return rows[best], scores[best]
+def best_of_block(
+    queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, pivots: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best candidates of each query: query rows, candidate rows and scores.
+
+    ``own`` holds each query's own row among the candidates, or -1.
+    """
+    real, real_queries = vectors.astype(float), queries.astype(float)
+    groups, bounds = group_bounds(real_queries, real, pivots)
+    if np.sqrt((real**2).sum(axis=1).max() * (real_queries**2).sum(axis=1).max()) < 2**52:
+        vectors, queries = real, real_queries  # whole numbers of this size stay exact, and floats multiply faster
+    asked, rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
+    least = np.full(len(queries), np.iinfo(np.int64).min, vectors.dtype)
+    for at in np.argsort(-bounds.max(axis=0), kind="stable"):
+        group, open_queries = groups[at], np.flatnonzero(bounds[:, at] >= least)
+        found = queries[open_queries] @ vectors[group].T
+        floor = least[open_queries]
+        if len(group) > k:  # one row may be the query's own
+            floor = np.maximum(floor, np.partition(found, -k - 1, axis=1)[:, -k - 1])
+        one, other = np.nonzero((found >= floor[:, None]) & (group != own[open_queries, None]))
+        asked, rows = np.append(asked, open_queries[one]), np.append(rows, group[other])
+        scores = np.append(scores, found[one, other])
+        order = np.lexsort((vec_ids[rows], -scores, asked))
+        asked, rows, scores = asked[order], rows[order], scores[order]
+        rank = np.arange(len(asked)) - np.searchsorted(asked, asked)
+        full = rank == k - 1
+        least[asked[full]] = scores[full]
+        asked, rows, scores = asked[rank < k], rows[rank < k], scores[rank < k]
+    return asked, rows, scores.astype(np.int64)
 
 
 def _blocks(vectors: DataFrame, is_query: Column, width: int) -> DataFrame:
@@ -105,18 +131,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             for tile in frame.itertuples():
                 vectors, asked = (np.frombuffer(x, np.int64).reshape(-1, width) for x in (tile.vectors, tile.queries))
                 vec_ids, query_ids, places = (np.frombuffer(x, np.int64) for x in (tile.vec_ids, tile.query_ids, tile.rows))
-                real, real_asked = vectors.astype(float), asked.astype(float)
-                table, asked_table = _pivot_table(real, pivots), _pivot_table(real_asked, pivots)
-                squares, asked_squares = (real**2).sum(axis=1), (real_asked**2).sum(axis=1)
-                found = []
-                for at, query in enumerate(asked):
-                    apart = np.abs(table - asked_table[at]).max(axis=1)
-                    total = squares + asked_squares[at]
-                    bounds = (total - apart**2) / 2 + 1e-9 * total + 1e-6
-                    own = int(places[at]) if tile.from_block == tile.block else -1
-                    rows, scores = best_of_block(query, own, bounds, vectors, vec_ids, k)
-                    found.append(pd.DataFrame({"query": (tile.from_block << 13) + places[at], "query_id": query_ids[at], "vec_id": vec_ids[rows], "score": scores}))
-                yield pd.concat(found)
+                own = places if tile.from_block == tile.block else np.full(len(places), -1)
+                at, rows, scores = best_of_block(asked, own, vectors, vec_ids, pivots, k)
+                yield pd.DataFrame({"query": (tile.from_block << 13) + places[at], "query_id": query_ids[at], "vec_id": vec_ids[rows], "score": scores})
 
     asked = blocks.mapInPandas(queries, "from_block long, rows binary, query_ids binary, queries binary")
     # Every block of the stated queries meets every block of candidates; rows are never paired.
