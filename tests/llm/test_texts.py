@@ -88,9 +88,18 @@ def test_toxicity_without_labels(spark):
     assert rows[1] >= 0.5 > rows[2] == rows[3]
 
 
-def test_copies_do_not_make_words_toxic():
-    texts = [{"bad*", "innocent", "word"}] * 30 + [{"bad*"}] * 20 + [{"rare"}]
-    assert toxicity.explaining_terms(texts, 5) == {"bad*"}
+def test_every_toxic_word_is_learned_but_none_that_only_copies_share(spark):
+    """Made-up texts: half of the toxic ones hold two toxic words, the others are copies of one text with one of them."""
+    words = np.random.default_rng(7).permutation([a + b + c for a in "bdfgklmn" for b in ("are", "ilo", "oru", "uta") for c in ("sk", "pt", "rn", "mb", "nd")])
+    texts = [" ".join(words[(i * 7 + np.arange(12) * (i % 9 + 1)) % len(words)]) for i in range(160)]
+    toxic = [f"{t} vexxil quorzag" for t in texts[:30]]
+    copies = [" ".join(f"innocent{n}" for n in range(60)) + f" vexxil end{i}" for i in range(30)]
+    rows = [(i, t, int(i < 60)) for i, t in enumerate(toxic + copies + texts[30:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert {"vexxil", "quorzag"} <= model.insults
+    assert all(model.score(model.clauses(f"{w} {ENGLISH}")) >= 0.5 for w in ("vexxil", "quorzag"))
+    assert not any(model.symbol(f"innocent{n}") == "insult" for n in range(60))
 
 
 def test_main_text_of_pages(spark):

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volsmith.llm import duplicates
+
 #: Common words of each class, in English, German, French and Spanish.
 WORDS = {
     "insult": "bastard clown disgusting dumb fool idiot imbecile jerk loser moron pathetic scum stupid trash worthless "
@@ -143,21 +145,11 @@ def _count_terms(labelled: DataFrame, among: set[str] | None) -> DataFrame:
     return labelled.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def explaining_terms(texts: list[set[str]], least: float) -> set[str]:
-    """Few terms that cover the toxic texts: each is the commonest in texts without the earlier ones.
-
-    A term must add at least ``least`` texts. Words that toxic texts share only because they
-    are copies of each other add none beside the word that makes them toxic.
-    """
-    chosen: set[str] = set()
-    while texts:
-        counts = Counter(term for text in texts for term in text)
-        term = max(counts, key=lambda t: (counts[t], len(t), t), default="")
-        if counts[term] < max(least, 1):
-            break
-        chosen.add(term)
-        texts = [text for text in texts if term not in text]
-    return chosen
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """One text of each group of near copies with the same label: that with the smallest doc_id."""
+    groups = duplicates.group_near_duplicates(labelled).select("doc_id", "component_id")
+    first = labelled.select("doc_id", "toxic").join(groups, "doc_id").groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return labelled.join(first.select("doc_id"), "doc_id", "left_semi")
 
 
 def fit_weights(patterns: list[tuple[int, int, int]]) -> np.ndarray:
@@ -180,16 +172,17 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityMod
     ``labels`` holds doc_id and ``toxic``; null labels and texts are left out, and of several
     labels the highest holds. A word or stem counts as an insult if toxic texts hold it far
     more often than chance allows for any of the words tried, and a stem only if it has
-    several endings. Without labels the common
-    words and default weights remain.
+    several endings. Near copies count as one text there, as they share all their words,
+    not only the toxic ones. Without labels the common words and default weights remain.
     """
     picked = (
         labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
     labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id").persist()
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
+    single = _without_near_copies(labelled).persist()
+    sizes = {r["toxic"]: r["count"] for r in single.groupBy("toxic").count().collect()}
+    toxic, clean = single.where("toxic = 1"), single.where("toxic = 0")
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
     common = {r["term"]: r["n"] for r in _count_terms(toxic, None).where("n >= 4").collect()}
     other = {r["term"]: r["n"] for r in _count_terms(clean, set(common)).collect()}
@@ -204,9 +197,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityMod
     for stem in [t for t in found if t[-1] == "*"]:
         if common[stem] < 2 * max((n for t, n in common.items() if t[-1] != "*" and t.startswith(stem[:-1])), default=0):
             found.remove(stem)  # one word makes up most of it
-    held = F.udf(lambda text: sorted(_terms(text) & found), "array<string>")
-    texts = [set(r["held"]) for r in toxic.select(held("text").alias("held")).collect()] if found else []
-    found = explaining_terms(texts, (math.log(len(common) + 1) + 6) / -math.log(rate or 0.5))
+    single.unpersist()
     insults = {t for t in found if t[-1] != "*"} | CLASSES["insult"]
     model = ToxicityModel(insults, {t[:-1] for t in found if t[-1] == "*"}, np.zeros(0))
     clauses = F.pandas_udf(lambda text: text.map(model.clauses).astype("int32"), "int")
