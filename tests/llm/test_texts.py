@@ -110,3 +110,12 @@ def test_main_text_of_pages(spark):
     assert [pages.main_text(x) for x in (None, "", "<!-- x -->", "plain")] == ["", "", "", "plain"]
     rows = spark.createDataFrame([(1, "u", html, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     assert [r["text"] for r in pages.extract(rows).orderBy("page_id").collect()][1] == ""
+
+
+def test_short_parts_of_long_articles_are_kept():
+    article = "<header><h1>Harbour</h1></header>" + f"<p>{ENGLISH}</p>" * 80 + "<ul><li>Boats<li>Tides</ul><blockquote><p>Home.</p></blockquote><table><tr><td>Low<td>High</table>"
+    want = ["Harbour", *[ENGLISH] * 80, "Boats", "Tides", "Home.", "Low", "High"]
+    links = "<div><div><ul><li><a href=1>Elsewhere</a></ul></div></div>"
+    assert pages.main_text(f"<body>{links}<article>{article}</article>{links}").split("\n") == want
+    plain = article.replace("header>", "section>")
+    assert pages.main_text(f"<body><section>{links}</section><div id=text>{plain}</div>").split("\n") == want

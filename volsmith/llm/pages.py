@@ -1,9 +1,9 @@
 """Main text of web pages by tag-path ratios.
 
 Text blocks that share a root-to-leaf path of block elements belong together. Each path gets
-the length and punctuation of all its text. A path's figure is smoothed with that of the
-whole element around it, so a heading or a short paragraph counts with its article, and
-paths far below the page's best are dropped. Elements whose tag, class or id names page
+the length and punctuation of all its text, smoothed with that of the whole element around
+it. The best path leads to the content element, of which every block is kept, however short.
+Outside it, paths far below the best are dropped. Elements whose tag, class or id names page
 furniture take no part.
 """
 
@@ -31,7 +31,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that end an open paragraph.
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-#: A path is kept from this part of the best path's figure on.
+#: Elements that are parts of a text and never hold all of it.
+PARTS = set("blockquote dd details dl dt figure header li ol pre section table tbody tfoot thead tr ul".split())
+#: Outside the content element, a path is kept from this part of the best path's figure on.
 LEAST = 0.1
 
 
@@ -88,6 +90,17 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
+def content_element(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost article or main element on a block's path, or else the nearest element that can hold a whole text."""
+    for at, tag in enumerate(path):
+        if tag in ("article", "main"):
+            return path[: at + 1]
+    path = path[:-1]
+    while path and path[-1] in PARTS:
+        path = path[:-1]
+    return path
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block; empty if the page has none."""
     page = _Blocks()
@@ -104,8 +117,9 @@ def main_text(html: str | None) -> str:
         for depth in range(len(path) + 1):
             around[path[:depth]] = around.get(path[:depth], 0.0) + own
     fused = {path: 0.5 * own + 0.5 * around[path[:-1]] for path, own in weight.items()}
-    least = LEAST * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text in page.blocks if fused[path] >= least)
+    best = max(fused, key=fused.__getitem__, default=())
+    content, least = content_element(best), LEAST * fused.get(best, 0.0)
+    return "\n".join(text for path, text in page.blocks if path[: len(content)] == content or fused[path] >= least)
 
 
 def extract(pages: DataFrame) -> DataFrame:
