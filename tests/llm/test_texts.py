@@ -119,3 +119,15 @@ def test_short_parts_of_long_articles_are_kept():
     assert pages.main_text(f"<body>{links}<article>{article}</article>{links}").split("\n") == want
     plain = article.replace("header>", "section>")
     assert pages.main_text(f"<body><section>{links}</section><div id=text>{plain}</div>").split("\n") == want
+
+
+def test_layout_elements_named_like_furniture_keep_the_main_text():
+    """Made-up pages: the text lies in elements whose names hold words such as sidebar or comments."""
+    text, more = f"<h1>Harbour</h1><p>{ENGLISH}</p>", f"<p>{GERMAN}</p>"
+    side, replies = "<div class=sidebar><p>Elsewhere.</p></div>", f'<div id="comments"><article class="comment-body">{more * 5}</article></div>'
+    want = f"Harbour\n{ENGLISH}"
+    for name in ("content-sidebar-wrap", "has-sidebar", "page no-comments"):
+        for tag in ("article", "main", "div"):
+            assert pages.main_text(f'<body><div class="{name}"><{tag}>{text}</{tag}>{side}</div>') == want, (name, tag)
+        assert pages.main_text(f'<body><div class="{name}"><article>{text}</article>{side}{replies}</div>') == want
+    assert pages.main_text(f"<body><article>{text}<span class=share>Share!</span></article>{side}{replies}") == want

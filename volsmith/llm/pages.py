@@ -4,12 +4,14 @@ Text blocks that share a root-to-leaf path of block elements belong together. Ea
 the length and punctuation of all its text, smoothed with that of the whole element around
 it. The best path leads to the content element, of which every block is kept, however short.
 Outside it, paths far below the best are dropped. Elements whose tag, class or id names page
-furniture take no part.
+furniture take no part, unless the name is that of a layout element around the main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,6 +26,8 @@ NAMES = re.compile(
     r"newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Whole names of elements with reader comments, which can be longer than the page's own text.
+COMMENTS = {"comment", "comments", "disqus", "disqus_thread", "replies", "respond"}
 #: Elements inside a line of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,19 +42,54 @@ LEAST = 0.1
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks with their paths; unclosed elements end with their parents."""
+    """Collects text blocks with their paths; unclosed elements end with their parents.
+
+    Elements named like furniture, articles and main elements are numbered. Each piece of
+    text keeps the numbers of those around it, as only the whole page tells which are furniture.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.pieces: list[tuple[tuple[str, ...], list[tuple[str, tuple[int, ...]]]]] = []
+        #: For each numbered element its kind and the numbers around it.
+        self.numbered: list[tuple[str, tuple[int, ...]]] = []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
+        if self.text:
+            self.pieces.append((tuple(tag for tag, _, _ in self.open if tag not in INLINE), self.text))
+            self.text = []
+
+    def furniture(self) -> set[int]:
+        """Numbers of the elements that are furniture by name and do not hold the main text.
+
+        An element holds it if it is around a main element, the longest article, or most of
+        the page's paragraph text. Articles named like furniture, as single comments are, do
+        not count.
+        """
+        length, paragraphs, total = Counter(), Counter(), 0
+        for path, pieces in self.pieces:
+            for text, around in pieces:
+                size = len(text.strip())
+                length.update(dict.fromkeys(around, size))
+                if "p" in path:
+                    total += size
+                    paragraphs.update(dict.fromkeys(around, size))
+        articles = [n for n, (kind, _) in enumerate(self.numbered) if kind == "article"]
+        holders = {n for kind, around in self.numbered if kind == "main" for n in around}
+        if articles:
+            holders.update(self.numbered[max(articles, key=length.__getitem__)][1])
+        holders.update(n for n, size in paragraphs.items() if 2 * size > total and self.numbered[n][0] != "comments")
+        return {n for n, (kind, _) in enumerate(self.numbered) if kind in ("named", "comments")} - holders
+
+    def blocks(self) -> Iterator[tuple[tuple[str, ...], str]]:
+        """Path and text of every block that is not furniture."""
+        hidden = self.furniture()
+        for path, pieces in self.pieces:
+            text = " ".join("".join(text for text, around in pieces if hidden.isdisjoint(around)).split())
+            if text:
+                yield path, text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -65,12 +104,19 @@ class _Blocks(HTMLParser):
                     break
         if tag in VOID:
             if tag == "br":
-                self.text.append(" ")
+                self.text.append((" ", self.open[-1][2] if self.open else ()))
             return
         hidden = bool(self.open and self.open[-1][1]) or tag in FURNITURE
-        hidden |= any(name in ("class", "id", "role") and value and NAMES.search(value) for name, value in attrs) and tag not in ("html", "body", "article", "main")
-        hidden |= tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
-        self.open.append((tag, hidden))
+        hidden |= tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
+        around = self.open[-1][2] if self.open else ()
+        names = [value for name, value in attrs if name in ("class", "id", "role") and value and NAMES.search(value)]
+        kind = tag if tag == "main" or tag == "article" and not names else ""
+        if names and tag not in ("html", "body", "article", "main"):
+            kind = "comments" if any(not COMMENTS.isdisjoint(value.lower().split()) for value in names) else "named"
+        if kind and not hidden:
+            self.numbered.append((kind, around))
+            around = (*around, len(self.numbered) - 1)
+        self.open.append((tag, hidden, around))
 
     def close_element(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -87,7 +133,7 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((data, self.open[-1][2] if self.open else ()))
 
 
 def content_element(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -107,8 +153,9 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.flush()
+    blocks = list(page.blocks())
     weight: dict[tuple[str, ...], float] = {}
-    for path, text in page.blocks:
+    for path, text in blocks:
         marks = sum(map(text.count, ".,;:!?"))
         own = len(text) + 10.0 * marks
         weight[path] = weight.get(path, 0.0) + own
@@ -119,7 +166,7 @@ def main_text(html: str | None) -> str:
     fused = {path: 0.5 * own + 0.5 * around[path[:-1]] for path, own in weight.items()}
     best = max(fused, key=fused.__getitem__, default=())
     content, least = content_element(best), LEAST * fused.get(best, 0.0)
-    return "\n".join(text for path, text in page.blocks if path[: len(content)] == content or fused[path] >= least)
+    return "\n".join(text for path, text in blocks if path[: len(content)] == content or fused[path] >= least)
 
 
 def extract(pages: DataFrame) -> DataFrame:
