@@ -7,6 +7,7 @@ on all that the stage before kept, and its result is written to the shared check
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volsmith.llm import duplicates, packing, quality, toxicity
 from volsmith.llm.tables import stored
@@ -25,13 +26,21 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates.
+    """Keep one document of each group of near duplicates, that with the smallest ``doc_id``.
 
-    Documents without words are kept. Rows that repeat a kept ``doc_id`` go.
+    Documents without words are kept. Rows that repeat a ``doc_id`` and its text go. Other
+    texts under the same ``doc_id`` are documents of their own, and so are texts without a
+    ``doc_id``, which come after all others.
     """
-    groups = duplicates.group_near_duplicates(docs)
-    kept = groups.where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id").select(docs.columns)
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    numbered = docs.withColumn("_row", F.col("doc_id"))
+    if ids < rows:
+        single = docs.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256)).dropDuplicates(["doc_id", "_digest"])
+        ordered = single.orderBy(F.col("doc_id").asc_nulls_last(), "_digest")
+        numbered = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = duplicates.group_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(kept, "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

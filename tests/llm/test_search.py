@@ -102,3 +102,14 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(30), 33}
+
+
+def test_only_near_copies_are_dropped_where_ids_repeat_or_are_missing(spark):
+    """Made-up texts: different ones under the same id, and some without an id."""
+    a, b, c, d = (" ".join(f"{name}{n}" for n in range(60)) for name in "abcd")
+    rows = [(1, a), (1, b), (1, b), (2, a + " end"), (2, c), (None, d), (None, c + " end"), (None, "more words"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    want = [(1, a), (1, b), (2, c), (None, d), (None, "more words"), (3, None), (4, "")]
+    assert got.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in got.collect()} == set(want) and got.count() == len(want)
