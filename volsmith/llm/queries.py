@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volsmith.llm import bpe, duplicates, fingerprints, languages, nearest, packing, pages, quality, tables, toxicity, wavelet
+from volsmith.llm import bpe, duplicates, fingerprints, languages, nearest, negatives, packing, pages, quality, tables, toxicity, wavelet
 from volsmith.llm.tokens import read_vocabulary
 from volsmith.session import work_dir
 
@@ -95,3 +95,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are alike by 80 percent."""
     return duplicates.group_near_duplicates(_read(spark, root, "documents"), words=4, percent=80)
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, by inner product of 256ths.
+
+    Every seventh vector gets the next label first, so that some labels are wrong as in
+    collected data.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _read(spark, root, "embeddings").select("vec_id", label.alias("label"), nearest.scaled("embedding", 256).alias("vector"))
+    return negatives.mine(vectors, F.col("vec_id") % 100 == 0)
