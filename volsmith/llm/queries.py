@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volsmith.llm import bpe, duplicates, fingerprints, languages, nearest, negatives, packing, pages, quality, tables, toxicity, wavelet
+from volsmith.llm import bpe, duplicates, fingerprints, infill, languages, nearest, negatives, packing, pages, quality, tables, toxicity, wavelet
 from volsmith.llm.tokens import read_vocabulary
 from volsmith.session import work_dir
 
@@ -106,3 +106,10 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _read(spark, root, "embeddings").select("vec_id", label.alias("label"), nearest.scaled("embedding", 256).alias("vector"))
     return negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of every document, and the texts restored from them."""
+    restored = infill.restore(infill.transform(_read(spark, root, "documents")))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
