@@ -43,11 +43,14 @@ def noise(count: int) -> list[str]:
     return ["".join(pick.choice("aabest'' \n\t.!12ñ中\xa0rvlm") for _ in range(pick.randrange(50))) for _ in range(count)]
 
 
-def test_cached_words_give_the_library_ids(vocabulary, library):
+@pytest.mark.parametrize("sizes", [(16_000_000, 50_000, 1 << 18), (500, 7, 5)])
+def test_encoded_words_give_the_library_ids(vocabulary, library, monkeypatch, sizes):
+    for name, size in zip(("GROUP", "CALL", "JOINED"), sizes, strict=True):
+        monkeypatch.setattr(tokens, name, size)
     texts = [*ODD, *noise(2000)]
     pick = random.Random(7)
-    texts += ["".join(pick.choice(["a", "Bé", "ß", ".", "\n", ",", " ", " the", "ª", "ɐ", "'s", "7"]) for _ in range(30)) for _ in range(2000)]
-    encode = tokens.WordCachedEncoder(vocabulary, remembered=50)
+    texts += ["".join(pick.choice(["a", "Bé", "ß", ".", "\n", ",", " ", " the", "ª", "ɐ", "'s", "7", "#", "²", "!\n", ")"]) for _ in range(30)) for _ in range(2000)]
+    encode = tokens.WordEncoder(vocabulary)
     assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [library(t) for t in texts]
 
 

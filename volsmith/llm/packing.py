@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volsmith.llm.tables import stored, whole_text
-from volsmith.llm.tokens import encoder
+from volsmith.llm.tokens import WordEncoder
 
 #: Middle lengths of three-piece patterns are multiples of this many tokens.
 STRIDE = 16
@@ -166,7 +166,7 @@ def cut_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = WordEncoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
             held = 0

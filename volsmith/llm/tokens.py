@@ -6,88 +6,102 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from volsmith.llm.tables import by_size
 
 #: A space that no word follows directly; such texts are encoded in one go.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Latin letters, and signs that end words without joining them in a token.
-_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"""[.,;:!?)\]}"*#$%&]"""
-#: Runs of letters with signs, or signs and one line end, between them.
-_PLAIN = re.compile(rf"[{_LETTERS}]+(?:(?:{_SIGNS}+\n?|\n)[{_LETTERS}]+)*{_SIGNS}*")
-_RUNS = re.compile(rf"[{_LETTERS}]+|[^{_LETTERS}]+")
-_encoders: dict[int, WordCachedEncoder] = {}
-
-
-class WordCachedEncoder(dict[str, bytes]):
-    """Encodes texts and remembers the ids of words.
+#: Signs and line ends that no token joins with a letter or digit before them.
+_SIGNS = ".,;:!?)\n"
+#: Characters of text whose words are encoded once, words in a call of the tokenizer, and words joined at once.
+GROUP, CALL, JOINED = 16_000_000, 50_000, 1 << 18
+_tokenizers: dict[int, tuple] = {}
 
-    Byte-level vocabularies never join a token across a space that starts a word, so the
-    ids of a text are the ids of its space-led words in order. Nor do they join letters with
-    signs or line ends, so runs of letters go straight to the merges of the vocabulary. All
-    else takes the tokenizer's whole way. The first ``remembered`` words are kept.
-    """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000) -> None:
-        super().__init__()
+def _tokenizer(vocabulary: str) -> tuple:
+    """This process's tokenizer for a vocabulary, and which of its tokens begin with a space."""
+    key = hash(vocabulary)
+    if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
-        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        written = ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = [c for c in map(chr, range(0x250)) if c == " " or re.match(f"[{_LETTERS}]", c)]
-        self.written = {ord(c): written.pre_tokenize_str(c)[0][0] for c in letters}
-        self.signs: dict[str, bytes] = {}
-        self.remembered = remembered
-
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([self.raw[i] for i in e.ids]) for e in found]
-
-    def _letters(self, run: str) -> bytes:
-        return b"".join([self.raw[t.id] for t in self.merges.tokenize(run.translate(self.written))])
-
-    def _between(self, run: str) -> bytes:
-        if run[0].isalpha():
-            return self._letters(run)
-        if run not in self.signs:
-            found = self._direct([run])[0]
-            if len(self.signs) >= self.remembered:
-                return found
-            self.signs[run] = found
-        return self.signs[run]
-
-    def __missing__(self, word: str) -> bytes:
-        """The ids of a word that follows a space."""
-        if not _PLAIN.fullmatch(word):
-            ids = self._direct([" " + word])[0]
-        elif word.isalpha():
-            ids = self._letters(" " + word)
-        else:
-            first, *others = _RUNS.findall(word)
-            ids = self[first] + b"".join(map(self._between, others))
-        if len(self) < self.remembered:
-            self[word] = ids
-        return ids
+        made = Tokenizer.from_str(vocabulary)
+        made.encode_special_tokens = True
+        space = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]
+        spaced = np.zeros(made.get_vocab_size(), bool)
+        spaced[[i for token, i in made.get_vocab().items() if token.startswith(space)]] = True
+        _tokenizers[key] = made, spaced
+    return _tokenizers[key]
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for group in by_size(texts):
-            split = [[t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in group]
-            heads = self._direct([words.pop(0) for words in split])
-            for head, words in zip(heads, split, strict=True):
-                yield head + b"".join(map(self.__getitem__, words))
 
+def _joined(codes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of coded pieces one after another, and where each piece begins, with the end as the last."""
+    lengths, made, ends = np.diff(starts), [ids[:0]], [np.zeros(1, np.int64)]
+    for at in range(0, len(codes), JOINED):
+        part = codes[at : at + JOINED]
+        size = lengths[part]
+        stops = np.cumsum(size)
+        made.append(ids.take(np.repeat(starts[part] - stops + size, size) + np.arange(stops[-1])))
+        ends.append(stops + ends[-1][-1])
+    return np.concatenate(made), np.concatenate(ends)
 
-def encoder(vocabulary: str) -> WordCachedEncoder:
-    """This process's encoder for a vocabulary (the text of its JSON file)."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders[key] = WordCachedEncoder(vocabulary)
-    return _encoders[key]
+
+class WordEncoder:
+    """Encodes texts word by word, and each different word of a group of texts once.
+
+    Byte-level vocabularies never join a token across a space that starts a word, so the
+    ids of a text are the ids of its space-led words in order. Nor do they join letters or
+    digits with signs behind them, so words that differ in these are encoded once, too.
+    Texts with other spaces take the tokenizer's whole way. Nothing is kept between groups.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer, self.spaced = _tokenizer(vocabulary)
+
+    def _direct(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Joined ids of words that each follow a space, and where each word's begin."""
+        stems, signs = {}, {"": 0}
+        pairs = np.empty((len(words), 2), np.int64)
+        for at, word in enumerate(words):
+            stem = word.rstrip(_SIGNS)
+            if not stem or not stem[-1].isalnum():
+                stem = word
+            pairs[at] = stems.setdefault(stem, len(stems)), signs.setdefault(word[len(stem) :], len(signs))
+        heads = list(stems)
+        texts = [" " + " ".join(heads[at : at + CALL]) for at in range(0, len(heads), CALL)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(self._direct([text])[0] for text in texts)])
+        starts = np.flatnonzero(self.spaced[ids])
+        ends = self._direct(list(signs))
+        pairs[:, 1] += len(heads)
+        joined, places = _joined(pairs.ravel(), np.concatenate([ids, *ends]), np.concatenate([starts, len(ids) + np.cumsum([0, *map(len, ends)])]))
+        return joined, places[::2]
+
+    def _spaced_texts(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of texts that follow a space and hold single spaces only."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        joined, places = _joined(coded.indices.to_numpy(), *self._words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ends = places[split.offsets.to_numpy()].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield joined[start:end].tobytes()
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        for group in by_size(texts, GROUP):
+            whole = [" " not in t or bool(_LOOSE_SPACE.search(t)) for t in group]
+            parts = [(t, "") if w else t.split(" ", 1) for t, w in zip(group, whole, strict=True)]
+            heads = (ids.tobytes() for some in by_size([head for head, _ in parts]) for ids in self._direct(some))
+            tails = [tail for (_, tail), w in zip(parts, whole, strict=True) if not w]
+            words = self._spaced_texts(tails) if tails else iter(())
+            for head, alone in zip(heads, whole, strict=True):
+                yield head if alone else head + next(words)
 
 
 def read_vocabulary(folder: str | None, name: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volsmith.llm.tables import whole_text
-from volsmith.llm.tokens import encoder
+from volsmith.llm.tokens import WordEncoder
 
 #: Ids in a rank block (a multiple of 8), and about as many ids in a shard.
 BLOCK, SHARD = 512, 1 << 18
@@ -124,7 +124,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0) -
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, first = encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encode, part, first = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         held: list[bytes] = []
         size = 0
