@@ -66,12 +66,28 @@ def test_votes_are_weighed_without_labels():
     assert chance[good] > 0.5 > max(chance[signs], chance[repeats])
 
 
+def test_accuracies_of_known_labellers_are_recovered():
+    """Made-up labellers vote on made-up texts, of which a fifth are bad; no label is used."""
+    pick = np.random.default_rng(4)
+    bad = pick.random(60_000) < 0.2
+    called_bad = np.array([[0.02, 0.9], [0.05, 0.8], [0.1, 0.7], [0.03, 0.6], [0.2, 0.75]])
+    votes = 1 + (pick.random((len(bad), 5)) < np.where(bad[:, None], called_bad[:, 1], called_bad[:, 0]))
+    votes[pick.random(votes.shape) < 0.1] = 0  # they abstain from a tenth
+    patterns = votes @ 3 ** np.arange(4, -1, -1)
+    counts = dict(zip(*(x.tolist() for x in np.unique(patterns, return_counts=True)), strict=True))
+    chance = quality.weigh_votes(counts, 5)
+    rates = quality.vote_rates(counts, chance, 5)
+    assert np.abs(rates[:, :, 2] / rates[:, :, 1:].sum(axis=2) - called_bad).max() < 0.02
+    guessed = np.array([chance[p] for p in patterns.tolist()]) < 0.5
+    assert (guessed == bad).mean() > 0.95
+
+
 def test_quality_of_no_documents(spark):
     assert quality.learn(spark.createDataFrame([], "text string")).score("anything") == 0.5
 
 
 def test_grammar_tells_denied_quoted_and_aimed_insults():
-    model = toxicity.ToxicityModel(toxicity.CLASSES["insult"], {"grumb"}, np.zeros(7))
+    model = toxicity.ToxicityModel(toxicity.CLASSES["insult"], {"grumb"}, toxicity.START)
     outputs = {
         "A fool.": "insult", "You are a fool.": "aimed insult", "He is not a fool.": "denied insult", "They said: fine. A fool": "insult",
         "Someone said fool": "quoted insult", "I will destroy": "threat", "I will destroy you": "aimed threat", "what a grumbler": "insult",
@@ -81,6 +97,23 @@ def test_grammar_tells_denied_quoted_and_aimed_insults():
     assert model.clauses(ENGLISH) == 0 == model.clauses("")
 
 
+def test_clauses_keep_their_order_after_training(spark):
+    """Fitted to real labels, which hold hardly any insult that is denied or quoted."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    model = toxicity.learn(*(spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels")))
+    told = ["You are a fool", "A fool.", "Someone said fool", "He is not a fool", ENGLISH]
+    scores = [model.score(model.clauses(t)) for t in told]
+    assert scores == sorted(scores, reverse=True) and len(set(scores)) == 5
+    assert scores[1] > 0.5 > scores[2] and model.score(model.clauses("I will destroy you")) > 0.5 > scores[4]
+
+
+def test_chances_follow_the_labels_but_keep_their_order():
+    bit = {kind: 1 << at for at, kind in enumerate(toxicity.OUTPUTS)}
+    fitted = toxicity.fit_chances([(0, 0, 900), (bit["insult"], 1, 300), (bit["insult"], 0, 100), (bit["aimed insult"], 0, 500), (bit["quoted insult"], 1, 400)])
+    order = [fitted[kind] for kind in ("denied insult", "quoted insult", "insult", "aimed insult")]
+    assert order == sorted(order) and 0.7 < fitted["quoted insult"] < fitted["insult"] < 0.8
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "You idiot", 1), (2, ENGLISH, 1), (3, None, 1)], "doc_id long, text string, toxic int")
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))

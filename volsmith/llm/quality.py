@@ -21,10 +21,9 @@ from volsmith.llm.tables import whole_text
 
 #: Hashed features of the scorer.
 FEATURES = 1 << 12
-#: At most this share of good texts is called bad by any one heuristic.
-FALSE_ALARMS = 0.002
 #: For each measure of a text: up to where it speaks for a good text, and from where for a
-#: bad one. Between the two there is no vote.
+#: bad one. Between the two there is no vote. They overlap, so that noise of any kind is seen
+#: by at least two of them; only then can their agreement tell how accurate each one is.
 RULES = {
     "signs": (0.06, 0.12),
     "repeats": (0.05, 0.2),
@@ -33,7 +32,13 @@ RULES = {
     "same_lines": (0.2, 0.5),
     "capitals": (0.25, 0.5),
     "long_words": (0.05, 0.2),
+    "odd_words": (0.1, 0.2),
+    "same_words": (0.65, 0.8),
+    "endings": (0.35, 0.6),
 }
+#: Words among which repeated ones are counted, and the fewest words for a rate of sentence ends.
+NEAR, FEW = 1000, 8
+_MARKS = ".,;:!?'\"-()"
 _SHAPE = re.compile(r"[^\W\d_]+|\d+|\s+|[\W_]")
 
 
@@ -44,7 +49,7 @@ def measures(text: str) -> dict[str, float]:
     letters = sum(map(len, re.findall(r"[^\W\d_]+", text)))
     digits = sum(map(len, re.findall(r"\d+", text)))
     spaces = len(text) - sum(map(len, words))
-    marks = sum(map(text.count, ".,;:!?'\"-()"))
+    marks = sum(map(text.count, _MARKS))
     bars = text.count("|")
     lines = [line for line in text.split("\n") if line.strip()]
     return {
@@ -55,6 +60,9 @@ def measures(text: str) -> dict[str, float]:
         "same_lines": 1 - len(set(lines)) / len(lines) if lines else 0.0,
         "capitals": sum(w.isupper() and len(w) > 1 for w in words) / n,
         "long_words": sum(len(w) > 40 for w in words) / n,
+        "odd_words": sum(not w.isalpha() and not w.strip(_MARKS).isalpha() for w in words) / n,
+        "same_words": 1 - sum(len(set(words[at : at + NEAR])) for at in range(0, n, NEAR)) / n if words else 0.0,
+        "endings": sum(w[-1] in ".!?" for w in words) / n if n >= FEW else 0.0,
     }
 
 
@@ -66,34 +74,35 @@ def votes(found: dict[str, float]) -> int:
     return pattern
 
 
-def _digits(pattern: int) -> list[int]:
-    return [pattern // 3**at % 3 for at in range(len(RULES) - 1, -1, -1)]
+def _digits(pattern: int, labellers: int) -> list[int]:
+    return [pattern // 3**at % 3 for at in range(labellers - 1, -1, -1)]
 
 
-def weigh_votes(counts: dict[int, int], steps: int = 200) -> dict[int, float]:
+def vote_rates(counts: dict[int, int], good: dict[int, float], labellers: int = len(RULES)) -> np.ndarray:
+    """How often each labeller votes each way on good (0) and on bad (1) texts, as [labeller, class, vote]."""
+    seen = np.array([_digits(p, labellers) for p in counts]).reshape(-1, labellers)
+    n, chance = (np.array([x[p] for p in counts], dtype=float) for x in (counts, good))
+    found = np.stack([[np.bincount(column, n * c, minlength=3) for c in (chance, 1 - chance)] for column in seen.T]) + 0.5
+    return found / found.sum(axis=2, keepdims=True)
+
+
+def weigh_votes(counts: dict[int, int], labellers: int = len(RULES), steps: int = 200) -> dict[int, float]:
     """The chance that a text is good for each vote pattern, by expectation-maximisation.
 
-    The model has a share of good texts and, for each heuristic, how often it votes each way
-    on good and on bad texts. It starts from the rule that any bad vote means a bad text, and
-    no heuristic may call more than ``FALSE_ALARMS`` of the good texts bad; without that
-    bound, one kind of bad text could pass as a habit of good ones. A text that no heuristic
-    calls bad stays good.
+    The model has a share of good texts and, for each labeller, how often it votes each way on
+    good and on bad texts. Both are estimated from the chances, and the chances from them, in
+    turn. The start takes texts without a bad vote for good and those with several for bad, as
+    most texts are good; from there on, the estimated rates alone decide, for every pattern.
     """
     patterns = list(counts)
-    seen = np.array([_digits(p) for p in patterns])
+    seen = np.array([_digits(p, labellers) for p in patterns])
     n = np.array([counts[p] for p in patterns], dtype=float)
-    accused = (seen == 2).any(axis=1)
-    good = np.where(accused, 0.05, 0.95)
+    good = np.choose(np.minimum((seen == 2).sum(axis=1), 2), [0.95, 0.5, 0.05])
     for _ in range(steps):
+        rates = np.log(vote_rates(counts, dict(zip(patterns, good, strict=True)), labellers))
         share = (n @ good + 1) / (n.sum() + 2)
-        chance = np.log(share / (1 - share)) + np.zeros(len(n))
-        for at in range(seen.shape[1]):
-            for_good = np.bincount(seen[:, at], n * good, minlength=3) + 0.5
-            for_bad = np.bincount(seen[:, at], n * (1 - good), minlength=3) + 0.5
-            for_good[2] = min(for_good[2], FALSE_ALARMS * for_good[:2].sum())
-            for_good, for_bad = (x[1:] / x[1:].sum() for x in (for_good, for_bad))
-            chance += np.append(0, np.log(for_good / for_bad))[seen[:, at]]  # abstaining tells nothing
-        good = np.where(accused, 1 / (1 + np.exp(-np.clip(chance, -30, 30))), 0.95)
+        chance = np.log(share / (1 - share)) + sum((r[0] - r[1])[column] for r, column in zip(rates, seen.T, strict=True))
+        good = 1 / (1 + np.exp(-np.clip(chance, -30, 30)))
     return dict(zip(patterns, good.tolist(), strict=True))
 
 
@@ -158,8 +167,9 @@ def learn(docs: DataFrame, most: int = 10_000) -> QualityModel:
         return pd.DataFrame({"votes": [votes(m) for m in found], "at": [r[0] for r in rows], "value": [r[1] for r in rows]})
 
     total = sum(counts.values())
-    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) <= int((1 << 40) * min(1.0, most / max(1, total))))
-    rows = picked.dropDuplicates(["text"]).limit(most).select(describe("text").alias("f")).select("f.*").collect()
+    placed = texts.withColumn("place", F.xxhash64("text"))
+    picked = placed.where(F.pmod("place", F.lit(1 << 40)) <= int((1 << 40) * min(1.0, most / max(1, total))))
+    rows = picked.select("place", describe("text").alias("f")).dropDuplicates(["place"]).orderBy("place").limit(most).select("f.*").collect()
     pairs = [(np.array(r["at"]), np.array(r["value"])) for r in rows]
     return QualityModel(fit(pairs, np.array([good[r["votes"]] for r in rows])))
 

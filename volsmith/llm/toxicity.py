@@ -2,8 +2,9 @@
 
 Words are read as symbols: insult, threat, target, negation, reported speech or other. Small
 transducers rewrite an insult that is denied, that is quoted, or that is aimed at someone,
-and are composed into one. What the composed transducer puts out for the clauses of a
-document is weighed by weights fitted to labelled documents, which also supply the words
+and are composed into one. What the composed transducer puts out for the clauses of a document
+carries weights, fitted to labelled documents: an aimed insult weighs more than a plain one,
+and one that is quoted or denied weighs less. Labelled documents also supply the words
 and word stems that mark toxic texts, beside a short list of common ones.
 """
 
@@ -32,6 +33,11 @@ WORDS = {
     "report": "said says called claimed wrote sagte nannte schrieb dit disait écrit dijo llamó escribió",
 }
 OUTPUTS = ("insult", "aimed insult", "denied insult", "quoted insult", "threat", "aimed threat")
+#: The chance of label 1 that each kind of clause starts from, from the weakest kind to the
+#: strongest. Fitting never changes the order of insults, nor that of threats; "" stands for texts without such clauses.
+START = {"": 0.02, "denied insult": 0.15, "quoted insult": 0.3, "threat": 0.4, "insult": 0.85, "aimed threat": 0.9, "aimed insult": 0.95}
+#: A starting chance counts as much as so many labelled texts. Neighbours in the order stay at least GAP apart, in log-odds.
+HELD, GAP = 20, 0.1
 #: A learned stem is a word's first letters, as many as one of these.
 STEMS = (4, 5, 6, 7, 8)
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.,;:!?\n]")
@@ -80,11 +86,11 @@ def grammar() -> Transducer:
 
 @dataclass
 class ToxicityModel:
-    """Words and stems that count as insults, and a weight for each kind of clause."""
+    """Words and stems that count as insults, and the chance of label 1 for each kind of clause."""
 
     insults: set[str]
     stems: set[str]
-    weights: np.ndarray
+    chances: dict[str, float]
     rules: Transducer = field(default_factory=grammar)
     known: dict[str, str] = field(default_factory=dict)
 
@@ -119,9 +125,13 @@ class ToxicityModel:
         return found
 
     def score(self, found: int) -> float:
-        """The chance of label 1 for a text with these outputs."""
-        bits = [1.0, *(float(found >> i & 1) for i in range(len(OUTPUTS)))]
-        return float(1 / (1 + math.exp(-float(np.dot(bits, self.weights)))))
+        """The chance of label 1 for a text with these outputs: that of its strongest clause."""
+        return self.chances[strongest(found)]
+
+
+def strongest(found: int) -> str:
+    """The strongest of a text's outputs, or "" if it has none."""
+    return next((kind for kind in reversed(START) if kind and found >> OUTPUTS.index(kind) & 1), "")
 
 
 CLASSES = {kind: set(words.split()) for kind, words in WORDS.items()}
@@ -152,18 +162,21 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
     return labelled.join(first.select("doc_id"), "doc_id", "left_semi")
 
 
-def fit_weights(patterns: list[tuple[int, int, int]]) -> np.ndarray:
-    """Logistic weights for (outputs, label, number of texts), by Newton steps with a small penalty."""
-    x = np.array([[1.0, *(p >> i & 1 for i in range(len(OUTPUTS)))] for p, _, _ in patterns]).reshape(-1, len(OUTPUTS) + 1)
-    y, n = (np.array([p[i] for p in patterns], dtype=float) for i in (1, 2))
-    prior = np.array([-3.0, *[4.0] * len(OUTPUTS)])
-    weights = prior.copy()
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (n * (p - y)) + 0.5 * (weights - prior)
-        bend = (x * (n * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(weights))
-        weights = weights - np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return weights
+def fit_chances(patterns: list[tuple[int, int, int]]) -> dict[str, float]:
+    """The chance of label 1 for each kind of clause, from (outputs, label, number of texts).
+
+    Each text counts for its strongest clause. Plain insults, the most common kind, are fitted
+    first; aimed ones never fall below them and quoted or denied ones never rise above them.
+    """
+    held = {kind: np.array([HELD * (1 - chance), HELD * chance]) for kind, chance in START.items()}
+    for found, label, n in patterns:
+        held[strongest(found)][int(label)] += n
+    odds = {kind: math.log(n[1] / n[0]) for kind, n in held.items()}
+    for stronger, weaker in (("aimed insult", "insult"), ("aimed threat", "threat")):
+        odds[stronger] = max(odds[stronger], odds[weaker] + GAP)
+    for weaker, stronger in (("quoted insult", "insult"), ("denied insult", "quoted insult")):
+        odds[weaker] = min(odds[weaker], odds[stronger] - GAP)
+    return {kind: 1 / (1 + math.exp(-x)) for kind, x in odds.items()}
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityModel:
@@ -173,7 +186,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityMod
     labels the highest holds. A word or stem counts as an insult if toxic texts hold it far
     more often than chance allows for any of the words tried, and a stem only if it has
     several endings. Near copies count as one text there, as they share all their words,
-    not only the toxic ones. Without labels the common words and default weights remain.
+    not only the toxic ones. Without labels the common words and starting chances remain.
     """
     picked = (
         labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -199,11 +212,11 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> ToxicityMod
             found.remove(stem)  # one word makes up most of it
     single.unpersist()
     insults = {t for t in found if t[-1] != "*"} | CLASSES["insult"]
-    model = ToxicityModel(insults, {t[:-1] for t in found if t[-1] == "*"}, np.zeros(0))
+    model = ToxicityModel(insults, {t[:-1] for t in found if t[-1] == "*"}, START)
     clauses = F.pandas_udf(lambda text: text.map(model.clauses).astype("int32"), "int")
     patterns = labelled.groupBy(clauses("text").alias("found"), "toxic").count().collect()
     labelled.unpersist()
-    model.weights = fit_weights([tuple(r) for r in patterns])
+    model.chances = fit_chances([tuple(r) for r in patterns])
     return model
 
 
