@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -164,3 +165,26 @@ def test_layout_elements_named_like_furniture_keep_the_main_text():
             assert pages.main_text(f'<body><div class="{name}"><{tag}>{text}</{tag}>{side}</div>') == want, (name, tag)
         assert pages.main_text(f'<body><div class="{name}"><article>{text}</article>{side}{replies}</div>') == want
     assert pages.main_text(f"<body><article>{text}<span class=share>Share!</span></article>{side}{replies}") == want
+
+
+def test_articles_keep_parts_whose_names_sound_like_furniture():
+    """Made-up pages: a form around everything, and headings and sections with names of their own."""
+    text = f'<h1>Harbour</h1><h2 id="share-prices">Prices</h2><p>{ENGLISH}</p><section id="related-work"><p>{GERMAN}</p></section>'
+    want = f"Harbour\nPrices\n{ENGLISH}\n{GERMAN}"
+    offers = '<div class="related-posts"><p>Elsewhere.</p></div><div class="share-buttons">Share!</div>'
+    assert pages.main_text(f"<body><article>{text}{offers}</article></body>") == want
+    assert pages.main_text(f"<body><form action=x><input><div>{text}</div></form><form>Search <input></form></body>") == want
+
+
+def test_nothing_beside_an_article_is_kept():
+    """Made-up reader comments and teasers, longer than the article itself."""
+    rest = f'<div class="feedback-list"><p>{GERMAN * 3}</p></div><section><h2>More stories</h2><p>{GERMAN * 4}</p></section>'
+    article = "".join(f"<p>{ENGLISH}</p>" for _ in range(9))
+    assert pages.main_text(f"<body><article>{article}</article>{rest}</body>") == "\n".join([ENGLISH] * 9)
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    start = time.process_time()
+    for tag in ("div", 'div class="sidebar"', "b", "header", "ul><li"):
+        assert pages.main_text(f"<{tag}>x" * 5000 + "</section>" * 5000).count("x") in (0, 5000)
+    assert time.process_time() - start < 5
