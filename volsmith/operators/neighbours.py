@@ -66,20 +66,21 @@ def _rank(edges: DataFrame, k: int) -> DataFrame:
     return r.where(F.col("rank") <= k).select("time_id", "rank", "nbr_time_id", "dist")
 
 
-def exact_knn(vectors: DataFrame, k: int, vec: str = "vec", group: str | None = None, tile: int = 2048) -> DataFrame:
+def exact_knn(vectors: DataFrame, k: int, vec: str = "vec", group: str | None = None, tile: int = 2048, to: str | None = None) -> DataFrame:
     """``k`` nearest buckets of every bucket, itself first: ``(time_id, rank, nbr_time_id, dist)``.
 
-    With ``group``, candidates are limited to buckets sharing the anchor's group value.
+    With ``group``, candidates are limited to buckets sharing the anchor's group value. With
+    ``to``, distances lead to that vector of the candidates instead of ``vec``.
     """
     keys = [group] if group else []
-    v = vectors.select("time_id", F.col(vec).alias("vec"), *keys)
+    v = vectors.select("time_id", F.col(vec).alias("vec"), F.col(to or vec).alias("to"), *keys)
     n = v.count()
     blocks = max(1, math.ceil(n / tile))
     blk = F.pmod(F.xxhash64("time_id"), F.lit(blocks)).cast("int")
     rng = F.sequence(F.lit(0), F.lit(blocks - 1))
-    anchors = v.select("*", blk.alias("ablk"), F.explode(rng).alias("cblk"))
+    anchors = v.drop("to").select("*", blk.alias("ablk"), F.explode(rng).alias("cblk"))
     cands = v.select(
-        *[F.col(c).alias(f"c_{c}") for c in v.columns], blk.alias("c_cblk"), F.explode(rng).alias("c_ablk")
+        F.col("time_id").alias("c_time_id"), F.col("to").alias("c_vec"), *[F.col(c).alias(f"c_{c}") for c in keys], blk.alias("c_cblk"), F.explode(rng).alias("c_ablk")
     )
     tile_keys = [*keys, "ablk", "cblk"]
     edges = (

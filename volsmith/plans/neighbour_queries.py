@@ -14,6 +14,7 @@ from volsmith.operators import neighbours as nb
 from volsmith.operators import paths as ph
 from volsmith.operators import prices as pr
 from volsmith.operators.buckets import RV1, TRADE_RV
+from volsmith.operators.chronology import order_buckets
 from volsmith.sources.tables import read_book, read_labels, read_trade
 
 MAX_K = 100
@@ -64,12 +65,13 @@ class Neighbourhood:
         return ph.order_paths(self.edges, self.vectors, min(p, self.buckets))
 
 
-def neighbourhood(spark: SparkSession, root: str, split: str = "train", k: int = MAX_K) -> Neighbourhood:
+def neighbourhood(spark: SparkSession, root: str, split: str = "train", k: int = MAX_K, clustered: bool = False) -> Neighbourhood:
+    """Prices and neighbours of one split's buckets, all of them or within clusters and thinned."""
     book = read_book(spark, root, split)
     panel = pr.scaled_panel(book).persist()
     vectors = pr.panel_vectors(panel).persist()
     n = vectors.count()
-    edges = nb.exact_knn(vectors, min(k, n), vec="avg_vec").persist()
+    edges = (clustered_neighbours(vectors, min(k, n)) if clustered else nb.exact_knn(vectors, min(k, n), vec="avg_vec")).persist()
     return Neighbourhood(panel, vectors, edges, n)
 
 
@@ -98,9 +100,18 @@ def bucket_clusters(spark: SparkSession, root: str) -> DataFrame:
     return nb.kmeans_clusters(vectors, k=12, seed=0, vec="avg_vec")
 
 
-def bucket_knn_clustered(spark: SparkSession, root: str, k: int = MAX_K, extra: int = 30, seed: int = 0) -> DataFrame:
+def bucket_chronology(spark: SparkSession, root: str) -> DataFrame:
+    """All training buckets in one likely time order, by the smallest jumps between their prices."""
+    return order_buckets(pr.panel_vectors(pr.scaled_panel(read_book(spark, root))))
+
+
+def bucket_knn_clustered(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours inside the anchor's cluster, with thirty random ones removed."""
+    return clustered_neighbours(pr.panel_vectors(pr.scaled_panel(read_book(spark, root))).persist())
+
+
+def clustered_neighbours(vectors: DataFrame, k: int = MAX_K, extra: int = 30, seed: int = 0) -> DataFrame:
     """Neighbours inside the anchor's cluster, with ``extra`` random ones removed."""
-    vectors = pr.panel_vectors(pr.scaled_panel(read_book(spark, root))).persist()
     clusters = nb.kmeans_clusters(vectors, k=12, seed=0, vec="avg_vec")
     v = vectors.join(clusters, "time_id")
     cand = nb.exact_knn(v, k + extra, vec="avg_vec", group="cluster")
