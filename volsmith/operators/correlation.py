@@ -7,13 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volsmith.operators.models import clean_features
 
-#: Pairs in one aggregate of the second look at nearly constant columns.
-CHUNK = 200
+#: Pairs whose rows are held at once in the second look at nearly constant columns.
+CHUNK = 256
+_CLOSER = ["pair", "la", "lb", "ha", "hb", "xa", "xb", "xxa", "xxb", "xab"]
 SCHEMA = "feature_a string, feature_b string, corr double, rows bigint"
 
 
@@ -34,12 +35,26 @@ def _sums(frames: Iterator[pd.DataFrame], means: np.ndarray, scales: np.ndarray)
     yield pd.DataFrame(dict(zip(["a", "b", "n", "xa", "xb", "xxa", "xxb", "xab"], columns, strict=True)))
 
 
+def _closer(frames: Iterator[pd.DataFrame], pairs: np.ndarray, means: np.ndarray, scales: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Moments of some pairs around their own means, and the range of both columns."""
+    for frame in frames:
+        values = frame.to_numpy(dtype=float, na_value=np.nan)
+        for at in range(0, len(pairs), CHUNK):
+            part = pairs[at : at + CHUNK]
+            x = values[:, part]  # rows, pairs, both columns
+            there = ~np.isnan(x).any(axis=2, keepdims=True)
+            low, high = np.where(there, x, np.inf).min(axis=0), np.where(there, x, -np.inf).max(axis=0)
+            x = np.where(there, (x - means[at : at + CHUNK]) / scales[part], 0.0)
+            sums = [*x.sum(axis=0).T, *(x * x).sum(axis=0).T, x.prod(axis=2).sum(axis=0)]
+            yield pd.DataFrame(dict(zip(_CLOSER, [np.arange(at, at + len(part)), *low.T, *high.T, *sums], strict=True)))
+
+
 def pair_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
     """``(feature_a, feature_b, corr, rows)`` for every pair, ``feature_a`` first in the alphabet.
 
     ``rows`` counts the rows where both values are finite. ``corr`` is null with fewer than
-    two of them, or where either column is constant over them. The table is read twice, and
-    only a few sums for each pair of columns reach the driver.
+    two of them, or where either column is constant over them. The table is read two or three
+    times, and only a few sums for each pair of columns reach the driver.
     """
     names = sorted(columns)
     data = clean_features(table.select(*names), names)
@@ -59,14 +74,17 @@ def pair_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
         corr = (result["xab"] / n - result["xa"] * result["xb"] / n**2) / np.sqrt(spread[0] * spread[1])
     result["corr"] = corr.clip(-1, 1).where(moving & ~unsure)
 
-    def exact(row: pd.Series) -> Column:
-        a, b = names[int(row["a"])], names[int(row["b"])]
-        return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
-
-    again = result.index[moving & unsure]
-    for at in range(0, len(again), CHUNK):
-        part = again[at : at + CHUNK]
-        values = data.agg(*[exact(result.loc[i]).alias(f"c{i}") for i in part]).first()
-        result.loc[part, "corr"] = [np.nan if v is None else min(1.0, max(-1.0, v)) for v in values]
+    again = result[moving & unsure]
+    if len(again):
+        pairs = again[["a", "b"]].to_numpy()
+        centres = (again[["xa", "xb"]].to_numpy() / again[["n"]].to_numpy()) * scales[pairs] + means[pairs]
+        found = data.mapInPandas(lambda frames: _closer(frames, pairs, centres, scales), ", ".join(f"{c} {'int' if c == 'pair' else 'double'}" for c in _CLOSER))
+        ends = [f(c).alias(c) for f, some in ((F.min, ("la", "lb")), (F.max, ("ha", "hb")), (F.sum, _CLOSER[5:])) for c in some]
+        exact = found.groupBy("pair").agg(*ends).orderBy("pair").toPandas()
+        n = again["n"].to_numpy()
+        product = exact["xab"] - exact["xa"] * exact["xb"] / n
+        squares = (exact["xxa"] - exact["xa"] ** 2 / n) * (exact["xxb"] - exact["xb"] ** 2 / n)
+        differ = (exact["la"] < exact["ha"]) & (exact["lb"] < exact["hb"]) & (squares > 0)
+        result.loc[again.index, "corr"] = (product / np.sqrt(squares.where(differ))).clip(-1, 1).to_numpy()
     rows = [(names[a], names[b], None if np.isnan(c) else float(c), int(k)) for a, b, c, k in result[["a", "b", "corr", "n"]].itertuples(index=False)]
     return table.sparkSession.createDataFrame(rows, SCHEMA)
