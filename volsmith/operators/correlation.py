@@ -10,20 +10,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volsmith.operators.models import clean_features
-
 #: Pairs whose rows are held at once in the second look at nearly constant columns.
 CHUNK = 256
 _CLOSER = ["pair", "la", "lb", "ha", "hb", "xa", "xb", "xxa", "xxb", "xab"]
 SCHEMA = "feature_a string, feature_b string, corr double, rows bigint"
 
 
+def _values(frame: pd.DataFrame) -> np.ndarray:
+    """The frame's values, with NaN for nulls and infinite ones."""
+    values = frame.to_numpy(dtype=float, na_value=np.nan)
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def _ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number, sum and range of each column's values in a batch."""
+    for frame in frames:
+        x = _values(frame)
+        there = ~np.isnan(x)
+        low, high = np.where(there, x, np.inf).min(axis=0, initial=np.inf), np.where(there, x, -np.inf).max(axis=0, initial=-np.inf)
+        yield pd.DataFrame({"i": np.arange(x.shape[1]), "n": there.sum(axis=0), "x": np.nansum(x, axis=0), "low": low, "high": high})
+
+
 def _sums(frames: Iterator[pd.DataFrame], means: np.ndarray, scales: np.ndarray) -> Iterator[pd.DataFrame]:
     """Moments of all pairs over one partition, as products of whole blocks of rows."""
     size = len(means)
     both, first, square, product = (np.zeros((size, size)) for _ in range(4))
     for frame in frames:
-        x = (frame.to_numpy(dtype=float, na_value=np.nan) - means) / scales
+        x = (_values(frame) - means) / scales
         there = ~np.isnan(x)
         x, there = np.where(there, x, 0.0), there.astype(float)
         both += there.T @ there
@@ -38,7 +51,7 @@ def _sums(frames: Iterator[pd.DataFrame], means: np.ndarray, scales: np.ndarray)
 def _closer(frames: Iterator[pd.DataFrame], pairs: np.ndarray, means: np.ndarray, scales: np.ndarray) -> Iterator[pd.DataFrame]:
     """Moments of some pairs around their own means, and the range of both columns."""
     for frame in frames:
-        values = frame.to_numpy(dtype=float, na_value=np.nan)
+        values = _values(frame)
         for at in range(0, len(pairs), CHUNK):
             part = pairs[at : at + CHUNK]
             x = values[:, part]  # rows, pairs, both columns
@@ -57,10 +70,12 @@ def pair_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
     times, and only a few sums for each pair of columns reach the driver.
     """
     names = sorted(columns)
-    data = clean_features(table.select(*names), names)
-    found = data.agg(*[f(c).alias(f"{k}{i}") for i, c in enumerate(names) for k, f in (("m", F.avg), ("s", F.stddev_pop), ("lo", F.min), ("hi", F.max))]).first()
-    means, scales = (np.array([found[f"{k}{i}"] or d for i in range(len(names))], dtype=float) for k, d in (("m", 0.0), ("s", 1.0)))
-    varied = np.array([found[f"lo{i}"] != found[f"hi{i}"] for i in range(len(names))])
+    data = table.select(*names)
+    found = data.mapInPandas(_ranges, "i int, n long, x double, low double, high double").groupBy("i")
+    found = found.agg(F.sum("n").alias("n"), F.sum("x").alias("x"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas()
+    found = found.set_index("i").reindex(range(len(names)), fill_value=0.0)
+    varied = (found["low"] < found["high"]).to_numpy()
+    means, scales = (found["x"] / found["n"].clip(lower=1)).to_numpy(), np.where(varied, found["high"] - found["low"], 1.0)
 
     sums = data.mapInPandas(lambda frames: _sums(frames, means, scales), "a int, b int, n double, xa double, xb double, xxa double, xxb double, xab double")
     sums = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "xa", "xb", "xxa", "xxb", "xab")]).toPandas()
