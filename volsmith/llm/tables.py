@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from volsmith.session import work_dir
 
 
+#: Bytes that Python workers are sent at once. Each batch is held several times, by the executor and by its workers.
+ARROW_BYTES = "16m"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then read files that every executor can reach, so a lost executor never
-    costs more than its running tasks.
+    costs more than its running tasks. From the first such step on, the session sends
+    Python workers smaller batches.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
