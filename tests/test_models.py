@@ -49,3 +49,12 @@ def test_fold_models_score_every_row_once(spark):
     each = [[r[0] for r in m.transform(rows).select("prediction").collect()] for m in trained.models]
     wanted = [sum(p) / len(p) for p in zip(*each, strict=True)]
     assert [r["prediction"] for r in scored.collect()] == pytest.approx(wanted)
+
+
+def test_columns_without_values_do_not_stop_training(spark):
+    """Made-up rows with a feature that is always null."""
+    table = spark.range(200).select(
+        F.lit(1).alias("stock_id"), F.col("id").alias("time_id"), (F.col("id") % 9).alias("a"), F.lit(None).cast("double").alias("b"), (0.01 + F.col("id") % 9 / 100).alias("target")
+    )
+    _, predicted = models.train_folds(table, prepare.row_folds(table), ["a", "b"], False, models.TreeParams(max_iter=2))
+    assert predicted.where("prediction IS NOT NULL").count() == 200
