@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from volsmith.keys import TICK
 from volsmith.operators import align, costs, volatility
+from volsmith.operators.comovement import return_correlations
 from volsmith.operators.ticks import book_snapshots, book_measures, trade_snapshots
 from volsmith.sources.tables import distinct_ticks, read_book, read_trade
 
@@ -115,3 +116,8 @@ def trade_execution_cost(spark: SparkSession, root: str) -> DataFrame:
 def stock_liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per stock: snapshots per bucket, mean relative spread, volume and trading share."""
     return volatility.liquidity_profile(read_book(spark, root), read_trade(spark, root))
+
+
+def stock_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each pair of stocks moves together inside the training buckets."""
+    return return_correlations(read_book(spark, root))
