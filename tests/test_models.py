@@ -58,3 +58,22 @@ def test_columns_without_values_do_not_stop_training(spark):
     )
     _, predicted = models.train_folds(table, prepare.row_folds(table), ["a", "b"], False, models.TreeParams(max_iter=2))
     assert predicted.where("prediction IS NOT NULL").count() == 200
+
+
+def test_blocks_are_forecast_from_earlier_ones_only(spark):
+    """Made-up targets that follow one feature; those of block 2 are changed for a second run."""
+    params = models.TreeParams(max_iter=8, min_instances_per_node=2)
+    rows = spark.range(900).selectExpr("CAST(id % 3 AS int) stock_id", "id DIV 3 time_id", "1 + id % 7 AS x", "CAST(1 + id % 7 AS double) target")
+    blocks = spark.range(280).selectExpr("id time_id", "CAST(id DIV 70 AS int) block")
+    table = rows.selectExpr("stock_id", "time_id", "CAST(x AS double) x", "target")
+    got = {(r["stock_id"], r["time_id"]): r for r in models.walk_forward(table, blocks, ["x"], True, params).collect()}
+    assert len(got) == 900
+    assert all((r["prediction"] is None) == (r["block"] in (None, 0)) for r in got.values())
+    assert sum(r["block"] is None for r in got.values()) == 60
+    assert all(abs(r["prediction"] - r["target"]) < 0.5 * r["target"] for r in got.values() if r["block"])
+    changed = table.join(blocks, "time_id", "left").selectExpr("stock_id", "time_id", "x", "IF(block = 2, 50, target) target")
+    again = {(r["stock_id"], r["time_id"]): r for r in models.walk_forward(changed, blocks, ["x"], True, params).collect()}
+    assert all(again[k]["prediction"] == r["prediction"] for k, r in got.items() if r["block"] in (1, 2))
+    assert any(again[k]["prediction"] != r["prediction"] for k, r in got.items() if r["block"] == 3)
+    nowhere = models.walk_forward(table, blocks.limit(0), ["x"], True, params)
+    assert nowhere.where("block IS NULL AND prediction IS NULL").count() == 900
