@@ -1,11 +1,9 @@
 """Nearest time buckets by the distance between their scaled price vectors.
 
-Exact search is tiled: buckets are hashed into blocks, every (anchor block, candidate
-block) tile is one task that computes its distances with NumPy and emits only the
-best ``k`` candidates per anchor, and a final ranking per anchor merges the tiles. No
-task holds more than two blocks, and no step emits all pairs. Within-cluster search
-uses the same tiles keyed by cluster, and approximate search probes only the coarse
-clusters nearest to each anchor.
+Exact search compares bounded tiles of anchors and candidates with NumPy, keeps only the
+best ``k`` candidates per anchor, and merges them by a final ranking; cells of near vectors
+that cannot hold a neighbour are skipped (``operators.cells``). Approximate search probes only
+the coarse clusters nearest to each anchor.
 """
 
 from __future__ import annotations
@@ -16,46 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volsmith.functions.columns import double_array
-
-EDGE_SCHEMA = "time_id long, nbr_time_id long, dist double"
-
-
-def euclid(a: Column, b: Column) -> Column:
-    """Euclidean distance of two arrays, leaving out positions null in either."""
-    sq = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() & y.isNotNull(), (x - y) * (x - y)))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))))
-
-
-def _tile_topk(k: int):
-    def run(anchors: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        if anchors.empty or cands.empty:
-            return pd.DataFrame({"time_id": [], "nbr_time_id": [], "dist": []})
-        a_ids = anchors["time_id"].to_numpy(dtype=np.int64)
-        c_ids = cands["c_time_id"].to_numpy(dtype=np.int64)
-        av = np.array([np.asarray(v, dtype=float) for v in anchors["vec"]], dtype=float)
-        cv = np.array([np.asarray(v, dtype=float) for v in cands["c_vec"]], dtype=float)
-        out_a, out_c, out_d = [], [], []
-        chunk = max(1, 4_000_000 // max(1, cv.size))
-        kk = min(k, len(c_ids))
-        for s in range(0, len(a_ids), chunk):
-            diff = av[s : s + chunk, None, :] - cv[None, :, :]
-            d = np.sqrt(np.nansum(diff * diff, axis=2))
-            for i in range(d.shape[0]):
-                row = d[i]
-                not_self = c_ids != a_ids[s + i]
-                order = np.lexsort((c_ids, row, not_self))[:kk]
-                out_a.append(np.full(kk, a_ids[s + i], dtype=np.int64))
-                out_c.append(c_ids[order])
-                out_d.append(row[order])
-        return pd.DataFrame(
-            {"time_id": np.concatenate(out_a), "nbr_time_id": np.concatenate(out_c), "dist": np.concatenate(out_d)}
-        )
-
-    return run
+from volsmith.operators.cells import EDGE_SCHEMA, euclid, nearest_by_cells, tile_topk
 
 
 def _rank(edges: DataFrame, k: int) -> DataFrame:
@@ -70,25 +33,16 @@ def exact_knn(vectors: DataFrame, k: int, vec: str = "vec", group: str | None =
     """``k`` nearest buckets of every bucket, itself first: ``(time_id, rank, nbr_time_id, dist)``.
 
     With ``group``, candidates are limited to buckets sharing the anchor's group value. With
-    ``to``, distances lead to that vector of the candidates instead of ``vec``.
+    ``to``, distances lead to that vector of the candidates instead of ``vec``. More than ``tile``
+    buckets are searched cell by cell, see ``operators.cells``.
     """
-    keys = [group] if group else []
-    v = vectors.select("time_id", F.col(vec).alias("vec"), F.col(to or vec).alias("to"), *keys)
+    v = vectors.select("time_id", (F.col(group) if group else F.lit(0)).alias("grp"), F.col(vec).alias("vec"), F.col(to or vec).alias("to"))
     n = v.count()
-    blocks = max(1, math.ceil(n / tile))
-    blk = F.pmod(F.xxhash64("time_id"), F.lit(blocks)).cast("int")
-    rng = F.sequence(F.lit(0), F.lit(blocks - 1))
-    anchors = v.drop("to").select("*", blk.alias("ablk"), F.explode(rng).alias("cblk"))
-    cands = v.select(
-        F.col("time_id").alias("c_time_id"), F.col("to").alias("c_vec"), *[F.col(c).alias(f"c_{c}") for c in keys], blk.alias("c_cblk"), F.explode(rng).alias("c_ablk")
-    )
-    tile_keys = [*keys, "ablk", "cblk"]
-    edges = (
-        anchors.groupBy(*tile_keys)
-        .cogroup(cands.groupBy(*[f"c_{c}" for c in tile_keys]))
-        .applyInPandas(_tile_topk(k), EDGE_SCHEMA)
-    )
-    return _rank(edges, k)
+    if n > tile:
+        return _rank(nearest_by_cells(v, n, k, tile), k)
+    anchors = v.select("grp", "time_id", "vec")
+    cands = v.select(F.col("grp").alias("c_grp"), F.col("time_id").alias("c_time_id"), F.col("to").alias("c_vec"))
+    return _rank(anchors.groupBy("grp").cogroup(cands.groupBy("c_grp")).applyInPandas(tile_topk(k), EDGE_SCHEMA), k)
 
 
 def kmeans_clusters(vectors: DataFrame, k: int = 12, seed: int = 0, vec: str = "vec", max_rounds: int = 1000) -> DataFrame:
@@ -221,5 +175,5 @@ def approx_knn(vectors: DataFrame, k: int, vec: str = "vec", seed: int = 0, prob
     probes = a.mapInPandas(probe, "time_id long, cell int")
     anchors = probes.join(a, "time_id")
     cands = member.select(F.col("time_id").alias("c_time_id"), F.col("vec").alias("c_vec"), F.col("cell").alias("c_cell"))
-    cand = anchors.groupBy("cell").cogroup(cands.groupBy("c_cell")).applyInPandas(_tile_topk(k), EDGE_SCHEMA)
+    cand = anchors.groupBy("cell").cogroup(cands.groupBy("c_cell")).applyInPandas(tile_topk(k), EDGE_SCHEMA)
     return _rank(cand, k)
