@@ -1,7 +1,7 @@
-"""Structured Streaming jobs and keyed merges over arriving tick batches.
+"""Structured Streaming jobs over tables that grow by files.
 
-Streams read Parquet files landing in a folder and process them with
-``foreachBatch``. Each micro-batch writes into a partition named by its batch id with
-overwrite, so a batch replayed after a failure replaces its own earlier attempt, and
-progress is recorded in the stream's checkpoint, so a restart resumes where it stopped.
+A stream reads the table where it lies. Its progress and state are in the checkpoint of its
+``place``, a folder under which it also keeps its results: naming the same place again goes on
+with the files that have come since, after a stop as after a failure. Every run processes all that
+has arrived and ends.
 """

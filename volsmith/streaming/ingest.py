@@ -4,50 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from volsmith.keys import TICK
 from volsmith.sources.ingest import first_broken_rule
-from volsmith.streaming.store import BatchLog
+from volsmith.streaming.runs import run
 
+PASSED = "passed"
 
-def stream_ingest(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    rules: list[tuple[str, Column]],
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-) -> DataFrame:
-    """Process every file that has landed so far, then stop; returns the clean table.
 
-    Each micro-batch drops repeats inside itself, splits passing and failing rows, and
-    stores only rows whose key no earlier batch stored, in the clean table or in
-    quarantine. Running it again resumes from ``checkpoint`` with the files that landed
-    since.
-    """
-    clean = BatchLog(spark, f"{out}/clean", TICK)
-    quarantine = BatchLog(spark, f"{out}/quarantine", TICK)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.distinct().select("*", first_broken_rule(rules).alias("rule"))
-        checked = checked.persist()
-        clean.add(checked.where(F.col("rule").isNull()).drop("rule"), batch_id)
-        quarantine.add(checked.where(F.col("rule").isNotNull()), batch_id)
-        checked.unpersist()
+def stream_ingest(spark: SparkSession, ticks: DataFrame, rules: list[tuple[str, Column]], place: str) -> DataFrame:
+    """Store each distinct tick once, in folders by the first rule it breaks; returns the passing ones.
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    stream.awaitTermination()
-    rows = clean.rows()
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.select(*[f.name for f in schema.fields])
+    Spark's streaming deduplication remembers the keys of earlier batches, and its file sink lists
+    the files of finished batches, so neither repeats in later files nor a restart double a row.
+    Failing ticks stay in the other folders of ``{place}/ticks``.
+    """
+    rule = F.coalesce(first_broken_rule(rules), F.lit(PASSED)).alias("rule")
+    checked = ticks.dropDuplicates(TICK).select("*", rule)
+    run(checked.writeStream.format("parquet").partitionBy("rule").option("path", f"{place}/ticks"), place)
+    stored = spark.read.schema(checked.schema).parquet(f"{place}/ticks")
+    return stored.where(F.col("rule") == PASSED).select(*ticks.columns)
