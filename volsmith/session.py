@@ -28,11 +28,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/volsmith/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Settings the jobs are designed for: adaptive execution with skew handling."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    return spark
