@@ -32,3 +32,9 @@ def test_one_tick_shuffle_per_table(spark, root01):
     tick_shuffles = re.findall(r"Exchange hashpartitioning\(stock_id#\d+, time_id#\d+L, \d+\), REPARTITION_BY_COL", plan)
     # One repartition of the book and one of the trades; other exchanges move bucket rows.
     assert len(tick_shuffles) == 2
+
+
+def test_repeated_ticks_go_by_the_sort_that_windows_need(spark, root01):
+    plan = _plan(tick_queries.tick_log_returns(spark, root01))
+    # A hash table of snapshots would hold a task's rows a second time.
+    assert "Aggregate" not in plan and len(re.findall(r"\bSort \[", plan)) == 1
