@@ -77,3 +77,11 @@ def test_blocks_are_forecast_from_earlier_ones_only(spark):
     assert any(again[k]["prediction"] != r["prediction"] for k, r in got.items() if r["block"] == 3)
     nowhere = models.walk_forward(table, blocks.limit(0), ["x"], True, params)
     assert nowhere.where("block IS NULL AND prediction IS NULL").count() == 900
+
+
+def test_boosting_takes_few_partitions_for_few_values(spark):
+    rows = spark.range(1000).repartition(40)
+    assert models.boosting_rows(rows, 10 * models.TASK_VALUES).rdd.getNumPartitions() == 10
+    few = models.boosting_rows(rows, 1000)
+    assert few.rdd.getNumPartitions() == 1 and few.count() == 1000
+    assert models.boosting_rows(rows, 100 * models.TASK_VALUES).rdd.getNumPartitions() == 40
