@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from volsmith.plans import feature_queries, tick_queries
+from volsmith.plans import feature_queries, main_queries, tick_queries
 
 
 def _plan(df) -> str:
@@ -38,3 +38,9 @@ def test_repeated_ticks_go_by_the_sort_that_windows_need(spark, root01):
     plan = _plan(tick_queries.tick_log_returns(spark, root01))
     # A hash table of snapshots would hold a task's rows a second time.
     assert "Aggregate" not in plan and len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_main_features_are_planned_from_written_parts(spark, root01):
+    plan = _plan(main_queries.main_split_features(spark, root01, "test", 6, [20]))
+    # Every feature would repeat the steps from the ticks on.
+    assert "FileScan" in plan and "seconds_in_bucket" not in plan
