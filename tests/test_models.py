@@ -85,3 +85,5 @@ def test_boosting_takes_few_partitions_for_few_values(spark):
     few = models.boosting_rows(rows, 1000)
     assert few.rdd.getNumPartitions() == 1 and few.count() == 1000
     assert models.boosting_rows(rows, 100 * models.TASK_VALUES).rdd.getNumPartitions() == 40
+    year = models.boosting_rows(rows, 70_000 * 46)  # each partition sends counts of its own for every tree level
+    assert year.rdd.getNumPartitions() == 1
