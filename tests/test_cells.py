@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from volsmith.operators.cells import find_cells, searched_cells
-from volsmith.operators.neighbours import exact_knn
+from volsmith.operators.neighbours import exact_knn, kmeans_clusters
 
 SCHEMA = "time_id long, vec array<double>, goal array<double>, side int"
 
@@ -48,3 +48,11 @@ def test_far_cells_are_skipped(spark):
     first = searched_cells(v.drop("to"), cells, 9, again=False).count()
     more = searched_cells(v.drop("to").withColumn("limit", F.lit(2.0)), cells, 9, again=True).count()
     assert count > 50 and first + more < 4000 * count / 4
+
+
+def test_clustering_plans_leave_out_the_centres(spark):
+    """The driver keeps the plan text of every clustering round, which must not grow with the vectors."""
+    vectors = spark.range(60).selectExpr("id AS time_id", "transform(sequence(0, 99), i -> CAST(hash(id, i) % 1000 AS double) / 7) AS vec")
+    clusters = kmeans_clusters(vectors, k=12)
+    assert len(clusters._jdf.queryExecution().toString()) < 20_000
+    assert {r["cluster"] for r in clusters.collect()} == set(range(12))
