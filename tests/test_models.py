@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from volsmith.operators import models, prepare, volatility
+from volsmith.operators import models, network, prepare, volatility
 
 
 def test_boosting_keeps_the_best_number_of_trees(spark):
@@ -87,3 +87,14 @@ def test_boosting_takes_few_partitions_for_few_values(spark):
     assert models.boosting_rows(rows, 100 * models.TASK_VALUES).rdd.getNumPartitions() == 40
     year = models.boosting_rows(rows, 70_000 * 46)  # each partition sends counts of its own for every tree level
     assert year.rdd.getNumPartitions() == 1
+
+
+def test_network_rounds_plan_from_written_rows(spark):
+    """The driver keeps the plan text of every round, which must not repeat all features."""
+    names = [f"f{i}" for i in range(60)]
+    table = spark.range(200).selectExpr("CAST(id % 4 AS int) AS stock_id", "id AS time_id", "1D + id % 7 AS target", *[f"CAST(hash(id, {i}) % 100 AS double) AS {c}" for i, c in enumerate(names)])
+    folds = table.selectExpr("stock_id", "time_id", "CAST(time_id % 5 AS int) AS fold")
+    nets, forecasts = network.train_network_folds(table, folds, names, network.NetParams(hidden=(4,), rounds=1, n_quantiles=50))
+    exact = table.selectExpr("percentile(f59, array(0D, 1D))").first()[0]
+    assert forecasts.count() == 200 and [nets[0].knots["f59"][i] for i in (0, -1)] == exact
+    assert "f59" not in forecasts._jdf.queryExecution().toString()
