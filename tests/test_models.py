@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,19 @@ def test_network_rounds_plan_from_written_rows(spark):
     exact = table.selectExpr("percentile(f59, array(0D, 1D))").first()[0]
     assert forecasts.count() == 200 and [nets[0].knots["f59"][i] for i in (0, -1)] == exact
     assert "f59" not in forecasts._jdf.queryExecution().toString()
+
+
+def test_models_are_saved_at_the_same_time(spark):
+    """Stand-ins for models, each of which can only be saved while the others are too."""
+    meet, saved = Barrier(3, timeout=20), []
+
+    class Model:
+        def write(self):
+            return self
+
+        def save(self, path: str) -> None:
+            meet.wait()
+            saved.append(path)
+
+    models.save_models(spark, [Model(), Model(), Model()], "models")
+    assert sorted(saved) == ["models/fold=0", "models/fold=1", "models/fold=2"]
