@@ -91,6 +91,16 @@ def test_boosting_takes_few_partitions_for_few_values(spark):
     assert year.rdd.getNumPartitions() == 1
 
 
+def test_boosting_jobs_do_not_carry_the_steps_that_made_the_rows(spark, monkeypatch):
+    """Every tree level is a job of its own, which the driver describes to all tasks."""
+    table = spark.range(200).selectExpr("CAST(id % 4 AS int) AS stock_id", "id AS time_id", "id % 9 AS a", "0.01 + id % 9 / 100 AS target")
+    given, fit = [], models.GBTRegressor.fit
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    models.train_folds(table, prepare.row_folds(table), ["a"], True, models.TreeParams(max_iter=2))
+    assert len(given) == 5 and sum(rows.count() for rows in given) == 1000
+    assert not any("stock_id" in rows._jdf.queryExecution().toString() for rows in given)
+
+
 def test_network_rounds_plan_from_written_rows(spark):
     """The driver keeps the plan text of every round, which must not repeat all features."""
     names = [f"f{i}" for i in range(60)]
