@@ -101,6 +101,17 @@ def test_boosting_jobs_do_not_carry_the_steps_that_made_the_rows(spark, monkeypa
     assert not any("stock_id" in rows._jdf.queryExecution().toString() for rows in given)
 
 
+def test_normal_scores_are_made_in_few_tasks(spark, monkeypatch):
+    """Made-up rows in many partitions; each task would unpack the knots of all features."""
+    table = spark.range(300).repartition(40).selectExpr("CAST(id % 4 AS int) AS stock_id", "id AS time_id", "1D + id % 7 AS target", "CAST(id % 7 AS double) AS a", "IF(id % 5 > 0, id % 11, NULL) AS b")
+    given, score = [], network.score_frame
+    monkeypatch.setattr(network, "score_frame", lambda rows, *rest: given.append(rows) or score(rows, *rest))
+    folds = table.selectExpr("stock_id", "time_id", "CAST(time_id % 5 AS int) AS fold")
+    _, forecasts = network.train_network_folds(table, folds, ["a", "b"], network.NetParams(hidden=(4,), rounds=1, n_quantiles=50))
+    assert forecasts.where("prediction IS NOT NULL").count() == 300
+    assert given[0].rdd.getNumPartitions() == 1 and given[0].count() == 300
+
+
 def test_network_rounds_plan_from_written_rows(spark):
     """The driver keeps the plan text of every round, which must not repeat all features."""
     names = [f"f{i}" for i in range(60)]
